@@ -8,12 +8,17 @@ pandas UDF, one page per value. Everything else about links stays in the JVM.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class _AnchorCollector(HTMLParser):
     def __init__(self) -> None:

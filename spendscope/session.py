@@ -18,7 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.caseSensitive": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -52,5 +54,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def require_exact_names(spark: SparkSession) -> None:
+    """Resolve column names case-sensitively.
+
+    Raw header names are data: ``PID`` and ``pid`` from two layouts are two
+    columns of the raw table, which Spark's default case-insensitive analysis
+    would reject as duplicates.
+    """
+    if spark.conf.get("spark.sql.caseSensitive", "false").lower() != "true":
+        spark.conf.set("spark.sql.caseSensitive", "true")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.session import ensure_checkpoint_dir
+from spendscope.session import ensure_checkpoint_dir, require_exact_names
 from spendscope.settings import DEFAULT_SETTINGS, ReviewSettings
 from spendscope.sources.landings import landing_status, latest_landing, record_values
 from spendscope.sources.links import discover_links
@@ -57,15 +57,18 @@ def assemble_records(records: DataFrame, readable: DataFrame, columns: list[str]
         F.transform(targets, lambda c: F.array_position(F.col("header"), c)).alias("positions"),
     )
     rows = record_values(records, positions, carry=("source_url", "source_file", "positions"))
-    laid_out = F.transform("positions", lambda p: F.when(p > 0, F.get(F.col("values"), (p - 1).cast("int"))))
-    rows = rows.select("file_id", "record_no", "source_url", "source_file", laid_out.alias("_row"))
-    keep = [c for c in columns if not (lineage and c in LINEAGE_COLUMNS)]
-    index = {c: i for i, c in enumerate(columns)}
-    raw = [F.col("_row")[index[c]].alias(c) for c in keep]
+    # One lookup per output column. The parsed values are referenced once per
+    # column, outside any lambda, so the optimizer keeps the split in its own
+    # projection instead of re-running it inside a per-element function.
+    keep = [(i, c) for i, c in enumerate(columns) if not (lineage and c in LINEAGE_COLUMNS)]
+    laid_out = []
+    for i, c in keep:
+        position = F.col("positions")[i]
+        laid_out.append(F.when(position > 0, F.get(F.col("values"), (position - 1).cast("int"))).alias(c))
     head = [F.col("file_id"), F.col("record_no")]
     if lineage:
         head += [F.col("source_url"), F.col("source_file")]
-    return rows.select(*head, *raw)
+    return rows.select(*head, *laid_out)
 
 
 def _readable_chosen(inputs: LandedInputs, settings: ReviewSettings) -> DataFrame:
@@ -76,15 +79,25 @@ def _readable_chosen(inputs: LandedInputs, settings: ReviewSettings) -> DataFram
     return checkpointed(status.where(F.col("reason").isNull()))
 
 
-def ingest_returns(inputs: LandedInputs, settings: ReviewSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Raw text records of the latest readable landing of every linked URL, stamped with lineage."""
+def ingest_returns(
+    inputs: LandedInputs, settings: ReviewSettings = DEFAULT_SETTINGS, materialize: bool = False
+) -> DataFrame:
+    """Raw text records of the latest readable landing of every linked URL, stamped with lineage.
+
+    With ``materialize`` the table is checkpointed, so later stages read stored
+    text instead of splitting records again and recovery after a lost executor
+    restarts from the stored table.
+    """
+    require_exact_names(inputs.records.sparkSession)
     readable = _readable_chosen(inputs, settings)
     columns = header_column_order(readable)
-    return assemble_records(inputs.records, readable, columns, lineage=True)
+    raw = assemble_records(inputs.records, readable, columns, lineage=True)
+    return checkpointed(raw) if materialize else raw
 
 
 def union_by_name(inputs: LandedInputs) -> DataFrame:
     """Records of every readable landing (linked or not), columns matched by exact name."""
+    require_exact_names(inputs.records.sparkSession)
     readable = checkpointed(landing_status(inputs.landings, inputs.records).where(F.col("reason").isNull()))
     columns = header_column_order(readable)
     return assemble_records(inputs.records, readable, columns, lineage=False)

@@ -52,11 +52,12 @@ def landing_status(landings: DataFrame, records: DataFrame) -> DataFrame:
     """
     headed = landing_headers(landings)
     widths = headed.select("file_id", "width")
-    per_record = records.select("file_id", F.size(split_fields(F.col("record"))).alias("n_fields")).join(
-        widths, "file_id"
-    )
+    per_record = records.select(
+        "file_id", (F.col("record") != "").alias("filled"), F.size(split_fields(F.col("record"))).alias("n_fields")
+    ).join(widths, "file_id")
     per_file = per_record.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("record_count"),
+        F.count_if("filled").alias("filled_count"),
         F.count_if(F.col("width").isNotNull() & (F.col("n_fields") > F.col("width"))).alias("too_wide"),
     )
     status = headed.join(per_file, "file_id", "left").select(
@@ -68,6 +69,7 @@ def landing_status(landings: DataFrame, records: DataFrame) -> DataFrame:
         "header",
         "width",
         F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"),
+        F.coalesce("filled_count", F.lit(0)).cast("bigint").alias("filled_count"),
         F.coalesce("too_wide", F.lit(0)).cast("bigint").alias("bad_records"),
     )
     reason = F.when(F.col("header").isNull(), F.lit("empty")).when(F.col("bad_records") > 0, F.lit("too_many_fields"))
@@ -118,3 +120,34 @@ def scan_csv(landings: DataFrame, records: DataFrame) -> DataFrame:
         F.col("col.column_name").alias("column_name"),
         F.col("col.value").alias("value"),
     )
+
+
+def file_load_report(links: DataFrame, landings: DataFrame, records: DataFrame) -> DataFrame:
+    """Every landing as ``unlinked``, ``superseded``, ``rejected`` or ``loaded``, with record counts.
+
+    ``loaded_rows`` (non-empty records of a loaded landing, else 0) sums to the
+    ingested row count, so no landing drops out of a run unaccounted for.
+    """
+    chosen = latest_landing(links, landings).select("file_id", F.lit(True).alias("_chosen"))
+    linked = links.select(F.col("link").alias("source_url"), F.lit(True).alias("_linked"))
+    status = landing_status(landings, records).select("file_id", "record_count", "filled_count", "reason")
+    report = (
+        landings.select("file_id", "publisher", "source_url")
+        .join(linked, "source_url", "left")
+        .join(chosen, "file_id", "left")
+        .join(status, "file_id", "left")
+    )
+    state = (
+        F.when(F.col("_linked").isNull(), F.lit("unlinked"))
+        .when(F.col("_chosen").isNull(), F.lit("superseded"))
+        .when(F.col("reason").isNotNull(), F.lit("rejected"))
+        .otherwise(F.lit("loaded"))
+    )
+    return report.select(
+        "file_id",
+        "publisher",
+        "source_url",
+        state.alias("status"),
+        F.coalesce("record_count", F.lit(0)).cast("bigint").alias("records"),
+        F.when(state == "loaded", F.coalesce("filled_count", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("loaded_rows"),
+    )
