@@ -71,7 +71,8 @@ def assemble_records(records: DataFrame, readable: DataFrame, columns: list[str]
     return rows.select(*head, *laid_out)
 
 
-def _readable_chosen(inputs: LandedInputs, settings: ReviewSettings) -> DataFrame:
+def readable_chosen_landings(inputs: LandedInputs, settings: ReviewSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The latest landing of every linked URL, when readable, with its parsed header (checkpointed)."""
     links = discover_links(inputs.pages, settings)
     chosen = latest_landing(links, inputs.landings).select("file_id")
     chosen_landings = inputs.landings.join(chosen, "file_id", "left_semi")
@@ -89,7 +90,7 @@ def ingest_returns(
     restarts from the stored table.
     """
     require_exact_names(inputs.records.sparkSession)
-    readable = _readable_chosen(inputs, settings)
+    readable = readable_chosen_landings(inputs, settings)
     columns = header_column_order(readable)
     raw = assemble_records(inputs.records, readable, columns, lineage=True)
     return checkpointed(raw) if materialize else raw
