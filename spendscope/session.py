@@ -40,8 +40,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a shared folder there; it is used as is. Only when the
-    setting is absent (a local run or a test) is a fresh folder under the
-    system temporary directory created and recorded in the session.
+    setting is absent in a local-mode session (a local run or a test) is a
+    fresh folder under the system temporary directory created and recorded in
+    the session; on a cluster a missing setting is an error, because a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +51,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         configured = os.path.join(tempfile.gettempdir(), f"spendscope-checkpoints-{uuid.uuid4().hex}")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
