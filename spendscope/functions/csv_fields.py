@@ -29,15 +29,27 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, body).otherwise(field)
 
 
-def field_values(fields: Column) -> Column:
-    """Field texts of a record: unquoted, with the missing-value tokens read as NULL."""
+def field_value(field: Column) -> Column:
+    """Text of one raw field: unquoted, with the missing-value tokens read as NULL.
+
+    A scalar expression, so it compiles into the surrounding stage; apply it to
+    a field after it has been picked out of a record rather than inside an
+    array function, whose per-element lambda is interpreted.
+    """
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
-    texts = F.transform(fields, unquote)
-    return F.transform(
-        texts, lambda f: F.when(F.array_contains(tokens, f), F.lit(None).cast("string")).otherwise(f)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    body = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    missing = F.lit(None).cast("string")
+    return F.when(quoted, F.when(F.array_contains(tokens, body), missing).otherwise(body)).otherwise(
+        F.when(F.array_contains(tokens, field), missing).otherwise(field)
     )
 
 
+def field_values(fields: Column) -> Column:
+    """Field texts of a record as an array (see ``field_value``)."""
+    return F.transform(fields, field_value)
+
+
 def header_names(fields: Column) -> Column:
     """Header names from the raw header fields: one leading U+FEFF dropped, repeats numbered ``name.k``."""
     names = F.transform(fields, unquote)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from spendscope.session import ensure_checkpoint_dir, require_exact_names
 from spendscope.settings import DEFAULT_SETTINGS, ReviewSettings
-from spendscope.sources.landings import landing_status, latest_landing, record_values
+from spendscope.functions.csv_fields import field_values
+from spendscope.sources.landings import landing_status, latest_landing, record_fields
 from spendscope.sources.links import discover_links
 from spendscope.sources.tables import LandedInputs
 
@@ -52,11 +53,13 @@ def assemble_records(records: DataFrame, readable: DataFrame, columns: list[str]
         "file_id",
         "source_url",
         "source_file",
-        "header",
-        "width",
         F.transform(targets, lambda c: F.array_position(F.col("header"), c)).alias("positions"),
     )
-    rows = record_values(records, positions, carry=("source_url", "source_file", "positions"))
+    fields = record_fields(records, positions, carry=("source_url", "source_file", "positions"))
+    # Values are read for the whole record at once: one array function per
+    # record keeps the generated code small whatever the column count, where a
+    # scalar reader per output column would outgrow the JVM's method size.
+    rows = fields.withColumn("values", field_values(F.col("fields"))).drop("fields")
     # One lookup per output column. The parsed values are referenced once per
     # column, outside any lambda, so the optimizer keeps the split in its own
     # projection instead of re-running it inside a per-element function.

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions.csv_fields import field_values, header_names, split_fields
+from spendscope.functions.csv_fields import field_value, header_names, split_fields
+from spendscope.operators.sizing import broadcast_if_small
+from spendscope.session import ensure_checkpoint_dir
 
 
 def landing_headers(landings: DataFrame) -> DataFrame:
@@ -91,34 +93,38 @@ def readable_landings(landings: DataFrame, records: DataFrame) -> DataFrame:
     return landing_status(landings, records).where(F.col("reason").isNull())
 
 
-def record_values(records: DataFrame, headed: DataFrame, carry: tuple = ("header",)) -> DataFrame:
-    """Non-empty records of the given headed landings with ``values`` padded to the header width.
+def record_fields(records: DataFrame, headed: DataFrame, carry: tuple = ("header",)) -> DataFrame:
+    """Non-empty records of the given headed landings with ``fields``, their raw field texts.
 
-    ``carry`` names landing columns to bring along with each record.
+    ``carry`` names landing columns to bring along with each record. Fields are
+    still quoted; ``field_value`` reads one after it is picked out. A record
+    shorter than its header simply has fewer fields: lookups past the end give
+    NULL.
     """
-    landing_cols = ["file_id", "width", *[c for c in carry if c not in ("file_id", "width")]]
-    joined = records.where(F.col("record") != "").join(headed.select(*landing_cols), "file_id")
-    values = field_values(split_fields(F.col("record")))
-    padded = F.slice(F.concat(values, F.array_repeat(F.lit(None).cast("string"), F.col("width"))), 1, F.col("width"))
-    return joined.select("file_id", "record_no", *carry, padded.alias("values"))
+    landing_cols = ["file_id", *[c for c in carry if c != "file_id"]]
+    side = broadcast_if_small(headed.select(*landing_cols))
+    joined = records.where(F.col("record") != "").join(side, "file_id")
+    return joined.select("file_id", "record_no", *carry, split_fields(F.col("record")).alias("fields"))
 
 
 def scan_csv(landings: DataFrame, records: DataFrame) -> DataFrame:
     """One row per readable landing, non-empty record and header position."""
-    readable = readable_landings(landings, records)
-    rows = record_values(records, readable)
+    ensure_checkpoint_dir(records.sparkSession)
+    readable = readable_landings(landings, records).checkpoint(eager=True)
+    rows = record_fields(records, readable)
+    # zip_with pads the shorter array with NULLs, so every header position gets a row.
     return rows.select(
         "file_id",
         "record_no",
         F.posexplode(
-            F.zip_with("header", "values", lambda n, v: F.struct(n.alias("column_name"), v.alias("value")))
+            F.zip_with("header", "fields", lambda n, v: F.struct(n.alias("column_name"), v.alias("raw")))
         ),
     ).select(
         "file_id",
         "record_no",
         (F.col("pos") + 1).cast("int").alias("field_no"),
         F.col("col.column_name").alias("column_name"),
-        F.col("col.value").alias("value"),
+        field_value(F.col("col.raw")).alias("value"),
     )
 
 

@@ -23,10 +23,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when its scan yields fewer partitions than cores.
+
+    Record splitting is CPU-bound, so a records table stored as a few large row
+    groups would leave most cores idle. At scale the scan already yields far
+    more partitions than cores and the table is returned as is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_inputs(spark: SparkSession, folder: str) -> LandedInputs:
     """The three landed tables stored as ``<name>.parquet`` under ``folder``."""
     return LandedInputs(
         pages=read_table(spark, folder, "publication_pages"),
         landings=read_table(spark, folder, "landed_files"),
-        records=read_table(spark, folder, "return_records"),
+        records=spread(read_table(spark, folder, "return_records")),
     )
