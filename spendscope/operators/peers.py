@@ -63,29 +63,42 @@ def overall_ratios(df: DataFrame) -> DataFrame:
     )
 
 
-def average_rank_table(df: DataFrame, metric: str, group: str = GROUP, key: tuple = ROW_KEY) -> DataFrame:
-    """Per distinct (group, value): average ascending rank / non-NULL count in the group.
+def average_rank_table(df: DataFrame, metrics: tuple = PERCENTILE_METRICS, group: str = GROUP, key: tuple = ROW_KEY) -> DataFrame:
+    """Per metric and distinct (group, value): average ascending rank / non-NULL count in the group.
 
-    Tied values share the mean of their positions. Positions are global over
-    (group, value, key), so a group's positions are contiguous and its first
-    position gives the offset.
+    The metrics are stacked into one narrow table so a single ordering pass
+    positions all of them. Tied values share the mean of their positions.
+    Positions are global over (metric, group, value, key), so a group's
+    positions are contiguous and its first position gives the offset.
     """
-    narrow = df.where(F.col(metric).isNotNull()).select(group, metric, *key)
-    order = [F.col(group).asc(), F.col(metric).asc(), *[F.col(k).asc() for k in key]]
-    positioned = ordered_positions(narrow, order, out="_pos")
-    per_value = positioned.groupBy(group, metric).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_ties"))
-    per_group = positioned.groupBy(group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    stacked = None
+    for m in metrics:
+        part = df.where(F.col(m).isNotNull()).select(
+            F.lit(m).alias("_metric"), group, F.col(m).cast("double").alias("_value"), *key
+        )
+        stacked = part if stacked is None else stacked.unionByName(part)
+    order = [F.col("_metric").asc(), F.col(group).asc(), F.col("_value").asc(), *[F.col(k).asc() for k in key]]
+    positioned = ordered_positions(stacked, order, out="_pos")
+    per_value = positioned.groupBy("_metric", group, "_value").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_ties")
+    )
+    # One row per metric and group: at most metrics x eight rows.
+    per_group = positioned.groupBy("_metric", group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     average_rank = F.col("_first") - F.col("_start") + (F.col("_ties") + 1) / 2
-    return per_value.join(F.broadcast(per_group), group).select(
-        group, metric, F.try_divide(average_rank, F.col("_n")).alias(PERCENTILE_COLUMNS[metric])
+    return per_value.join(F.broadcast(per_group), ["_metric", group]).select(
+        "_metric", group, "_value", F.try_divide(average_rank, F.col("_n")).alias("_percentile")
     )
 
 
 def peer_percentiles(df: DataFrame, metrics: tuple = PERCENTILE_METRICS) -> DataFrame:
     """Add ``<metric>_peer_percentile`` for each metric; NULL values stay NULL."""
+    ranks = average_rank_table(df, metrics)
     out = df
     for metric in metrics:
-        out = out.join(average_rank_table(df, metric), [GROUP, metric], "left")
+        table = ranks.where(F.col("_metric") == metric).select(
+            GROUP, F.col("_value").alias(metric), F.col("_percentile").alias(PERCENTILE_COLUMNS[metric])
+        )
+        out = out.join(table, [GROUP, metric], "left")
     return out.select(*df.columns, *[PERCENTILE_COLUMNS[m] for m in metrics])
 
 
