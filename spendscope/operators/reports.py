@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spendscope.operators.quality import duplicate_count
 from spendscope.operators.ranking import ordered_positions
 from spendscope.operators.review import input_order
+from spendscope.session import shuffle_partitions
 from spendscope.settings import CAPPED_CATEGORIES, DEFAULT_SETTINGS, ReviewSettings
 
 PROFILE_COLUMNS = (
@@ -196,13 +197,28 @@ def resolve_entity(window: DataFrame, wanted: str | None) -> DataFrame:
 
 
 def entity_profile(window: DataFrame) -> DataFrame:
-    """Per distinct name: its latest row (greatest year as text, NULL last; ties in input order)."""
-    latest = Window.partitionBy("mp_name").orderBy(F.col("financial_year").desc_nulls_last(), *input_order())
+    """Per distinct name: its latest row (greatest year as text, NULL last; ties in input order).
+
+    An aggregate rather than a window per name: ``max_by`` combines map-side,
+    so a name that holds a large share of the rows is reduced before the
+    shuffle instead of being sorted in one task. The key orders rows as
+    year descending (NULL last), then source_url descending (NULL last), then
+    record number and file id ascending.
+    """
+    key = F.struct(
+        F.col("financial_year").isNotNull(),
+        F.col("financial_year"),
+        F.col("source_url").isNotNull(),
+        F.col("source_url"),
+        -F.col("record_no"),
+        -F.col("file_id"),
+    )
+    latest = F.max_by(F.struct(*[F.col(c) for c in PROFILE_COLUMNS if c != "mp_name"]), key)
     return (
         window.where(F.col("mp_name").isNotNull())
-        .withColumn("_rn", F.row_number().over(latest))
-        .where(F.col("_rn") == 1)
-        .select(*PROFILE_COLUMNS)
+        .groupBy("mp_name")
+        .agg(latest.alias("_latest"))
+        .select("mp_name", *[F.col(f"_latest.{c}").alias(c) for c in PROFILE_COLUMNS if c != "mp_name"])
     )
 
 
@@ -251,10 +267,21 @@ def peer_rank(window: DataFrame) -> DataFrame:
 
 
 def peer_table(window: DataFrame, size: int = DEFAULT_SETTINGS.peer_table_size) -> DataFrame:
-    """The highest-spending rows of each peer group (ties in input order), with their position."""
-    by_spend = Window.partitionBy("peer_group").orderBy(F.col("total_spend").desc_nulls_last(), *input_order())
+    """The highest-spending rows of each peer group (ties in input order), with their position.
+
+    Exact top-k in two levels, because there are at most eight groups: the
+    rows are first cut to the top ``size`` of each (group, hash bucket), spread
+    over as many buckets as shuffle partitions, and only those survivors (at
+    most ``size`` x buckets per group) are ordered per group.
+    """
+    order = [F.col("total_spend").desc_nulls_last(), *input_order()]
+    buckets = shuffle_partitions(window.sparkSession)
+    salted = window.withColumn("_bucket", F.pmod(F.xxhash64("file_id", "record_no"), F.lit(buckets)))
+    local = Window.partitionBy("peer_group", "_bucket").orderBy(*order)
+    survivors = salted.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= size)
+    by_spend = Window.partitionBy("peer_group").orderBy(*order)
     return (
-        window.withColumn("position", F.row_number().over(by_spend).cast("bigint"))
+        survivors.withColumn("position", F.row_number().over(by_spend).cast("bigint"))
         .where(F.col("position") <= size)
         .select("peer_group", "position", *PEER_TABLE_COLUMNS)
     )
