@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import bpe, language, packing, sampling, simhash
+from spendscope.llm import bpe, language, lattice, packing, pages, personal, sampling, simhash
 from spendscope.llm.frames import read_table, stored
 
 
@@ -20,6 +20,11 @@ def vocabulary_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out(parts: int) -> Column:
+    """Whether a document is kept from training: the third of ``parts`` by a checksum of its id; a NULL id is not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2, F.lit(False))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's token ids and of the text decoded from them."""
     definition = bpe.read_definition(vocabulary_path("byte_bpe_50k.json"))
@@ -58,8 +63,38 @@ def likeness_to_next(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from the labelled documents that are not held out."""
-    docs = read_table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = language.train(docs.where(~F.coalesce(held_out, F.lit(False))))
-    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    return language.add_language(rows, model).select("doc_id", "held_out", "lang_pred", "score")
+    docs = read_table(spark, folder, "documents").select("doc_id", _held_out(4).alias("held_out"), "text", "lang")
+    model = language.train(docs.where("not held_out"))
+    return language.add_language(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a subword model of the documents that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", _held_out(7).alias("held_out"), "text")
+    model = lattice.train(docs.where("not held_out"), vocabulary_path("piece_bpe_32k.model"))
+    return lattice.add_score(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts of the checked kinds, their digest, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    rows = personal.add_spans(docs, personal.train(docs)).select("doc_id", "spans")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal.BASE_KINDS))
+    return rows.select(
+        "doc_id", *map(counted, personal.BASE_KINDS), F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    table = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return pages.add_main_text(table, pages.train(table)).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
