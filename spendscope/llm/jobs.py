@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import bpe, language, lattice, packing, pages, personal, sampling, simhash
+from spendscope.llm import bpe, language, lattice, licences, neighbours, packing, pages, personal, sampling, simhash
 from spendscope.llm.frames import read_table, stored
 
 
@@ -98,3 +98,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     table = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return pages.add_main_text(table, pages.train(table)).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, searched among all others."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or quotes, and the licence sentences it holds in their order."""
+    rows = licences.add_licences(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return rows.select("doc_id", F.array_join("licences", ",").alias("licences"), F.array_join("licence_sentences", ",").alias("sentences"))

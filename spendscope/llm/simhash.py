@@ -164,3 +164,16 @@ def add_component(docs: DataFrame, radius: int = 2, doc_id: str = "doc_id", name
     joined = linked.join(by_label, "label").select("_fp", "_all")
     final = smallest.join(joined, "_fp", "left").select("_fp", F.coalesce("_all", "_least").alias(out))
     return docs.select(*other_columns(docs, [out])).join(final, column(name) == F.col("_fp")).drop("_fp")
+
+
+def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without near copies: of each linked group the one with the smallest id stays.
+
+    NULL ids come last; of rows with equal ids in a group one stays. Columns do not change.
+    """
+    numbered = docs.select(F.struct(*map(column, docs.columns)).alias("_doc"), F.monotonically_increasing_id().alias("_row"), column(text).alias("_text"))
+    rows = stored(add_fingerprint(numbered, shingle, "_text", "_print").drop("_text"))
+    keys = rows.select("_row", "_print", F.struct(F.col("_doc")[doc_id].isNull(), F.col("_doc")[doc_id], "_row").alias("_order"))
+    groups = add_component(keys, radius, "_row", "_print", "_group")
+    first = groups.groupBy("_group").agg(F.min_by("_row", "_order").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select("_doc.*")
