@@ -149,18 +149,19 @@ class _Scores(dict):
         padded = f"<{word}>"
         for n in range(min(model.longest, len(padded)), 0, -1):
             if known := [row for i in range(len(padded) - n + 1) if (row := model.ngrams.get(padded[i : i + n])) is not None]:
-                return model.ngram_scores[known].mean(axis=0)
+                return np.add.reduce(model.ngram_scores.take(known, axis=0), axis=0) / len(known)
         return np.zeros(len(model.languages))
 
     def __missing__(self, run: str) -> int:
-        words = LETTERS.findall(run.lower())
+        words = [run] if run.isalpha() else LETTERS.findall(run)
         if not words:
             row = 0
         else:
             row = self.size
             if row == len(self.table):
                 self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-            self.table[row] = [len(words), *sum(map(self.word, words))]
+            self.table[row, 0] = len(words)
+            self.table[row, 1:] = self.word(words[0]) if len(words) == 1 else sum(map(self.word, words))
             self.size += 1
         self[run] = row
         return row
@@ -171,7 +172,7 @@ class _Scores(dict):
 
     def total(self, text: str) -> np.ndarray:
         total = np.zeros(len(self.model.languages) + 1)
-        for runs in _blocks(text):
+        for runs in _blocks(text.lower()):
             for begin in range(0, len(runs), 1 << 16):
                 some = runs[begin : begin + (1 << 16)]
                 if self.size > MEMO_ENTRIES:

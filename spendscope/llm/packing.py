@@ -14,6 +14,7 @@ need no padding. Every token of every document lies in exactly one piece.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,42 +26,59 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spendscope.llm.frames import column
+from spendscope.llm.words import word_blocks
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 # A sequence id is the partition in the high bits and the window's number in the low ones.
 WINDOW_BITS = 33
 # Remembered words per Python worker, and the longest word worth remembering.
-MEMO_ENTRIES, MEMO_CHARS = 500_000, 40
+MEMO_ENTRIES, MEMO_BYTES = 800_000, 40
 OUTPUT_BYTES = 8 << 20
 
 
-class WordTokens(dict):
-    """Token ids of single words; for vocabularies that drop white space and merge within words only."""
+class WordTokens:
+    """Token ids of texts, for lower-case vocabularies that drop white space and merge within words only.
+
+    Each word is encoded once and remembered; new words go to the tokenizer together.
+    """
 
     def __init__(self, definition: str):
-        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids(word)
-        if len(word) <= MEMO_CHARS:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        if text is None:
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[bytes, bytes] = {}
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _learn(self, words: set[bytes]) -> None:
+        # A comma or full stop after a letter is always a token sequence of its own.
+        ended = {w for w in words if w[-1:] in (b",", b".") and w[-2:-1].isalpha()}
+        parts = {w[:-1] for w in ended} | ({b",", b"."} if ended else set())
+        plain = list((words - ended | parts).difference(self.known))
+        self.known.update(zip(plain, self._encode(plain), strict=True))
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in ended)
+
+    def encode(self, text: bytes | None) -> bytes:
+        if not text:
             return b""
-        # str.split also cuts at these four separators, which Unicode does not count as white space.
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return self._ids(text)
-        return b"".join(map(self.__getitem__, text.split()))
+        if any(s in text.lower() for s in self.special):
+            return self._encode([text])[0]
+        ids = []
+        for words in word_blocks(text):
+            if len(self.known) > MEMO_ENTRIES:
+                self.known.clear()
+            if new := set(words).difference(self.known):
+                self._learn(new)
+            ids += map(self.known.__getitem__, words)
+            for word in new:
+                if len(word) > MEMO_BYTES:
+                    self.known.pop(word, None)
+                    self.known.pop(word[:-1], None)
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=2)
@@ -212,7 +230,7 @@ def pack(
         if rows:
             yield _batch(rows)
 
-    narrow = docs.select(column(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    narrow = docs.select(column(doc_id).cast("long").alias("doc_id"), column(text).cast("string").cast("binary").alias("text"))
     return narrow.mapInArrow(packed, PIECE_SCHEMA)
 
 

@@ -30,13 +30,13 @@ from spendscope.session import shuffle_partitions
 
 LONG_WORD, LONG_PIECE = 40, 5
 # Draws remembered per Python worker, and terms compared at a time.
-MEMO_TERMS, TERM_BLOCK = 60_000, 4096
+MEMO_TERMS, TERM_BLOCK = 240_000, 4096
 
 
 def terms(text: str) -> Counter:
     """The weighted terms of a text."""
     words = text.lower().split()
-    if any(len(w) > LONG_WORD for w in words):
+    if max(map(len, words), default=0) > LONG_WORD:
         words = [p for w in words for p in ([w] if len(w) <= LONG_WORD else [w[i : i + LONG_PIECE] for i in range(len(w) - LONG_PIECE + 1)])]
     return Counter(words)
 
@@ -53,7 +53,7 @@ class WeightedSampler:
 
     def __init__(self, slots: int):
         self.slots = slots
-        self.steps = np.arange(1, 4 * slots + 1, dtype=np.uint64).reshape(4, slots) * np.uint64(0x9E3779B97F4A7C15)
+        self.steps = np.arange(1, 3 * slots + 1, dtype=np.uint64).reshape(3, slots) * np.uint64(0x9E3779B97F4A7C15)
         self.rows: dict[tuple[str, int], int] = {}
         self.ranks = np.empty((MEMO_TERMS + TERM_BLOCK, slots), np.float32)
         self.values = np.empty((MEMO_TERMS + TERM_BLOCK, slots), np.uint16)
@@ -63,21 +63,21 @@ class WeightedSampler:
         seeds = np.fromiter((xxhash.xxh64_intdigest(term) for term, _ in items), np.uint64, len(items))
         weights = np.log(np.fromiter((w for _, w in items), np.float32, len(items)))[:, None]
         bits = _mixed(seeds[:, None, None] + self.steps)
-        low = (bits & np.uint64(0xFFFFFFFF)).astype(np.float32)
-        high = (bits >> np.uint64(32)).astype(np.float32)
-        low, high = (low + np.float32(0.5)) * np.float32(2**-32), (high + np.float32(0.5)) * np.float32(2**-32)
+        halves = bits.view(np.uint32).reshape(len(items), 3, self.slots, 2)
+        uniform = (halves.astype(np.float32) + np.float32(0.5)) * np.float32(2**-32)
         # A gamma variate of shape 2 is the sum of two exponential ones.
-        gamma, scale, offset = -np.log(low[:, 0] * high[:, 0]), -np.log(low[:, 1] * high[:, 1]), low[:, 2]
-        level = np.floor(weights / np.maximum(gamma, np.float32(1e-30)) + offset)
-        rank = np.log(np.maximum(scale, np.float32(1e-30))) - gamma * (level - offset + 1)
-        value = _mixed(bits[:, 3] + level.astype(np.int64).view(np.uint64))
-        return rank, (value >> np.uint64(48)).astype(np.uint16)
+        gamma, scale = np.moveaxis(np.maximum(-np.log(uniform[:, :2, :, 0] * uniform[:, :2, :, 1]), np.float32(1e-30)), 1, 0)
+        offset = uniform[:, 2, :, 0]
+        level = np.floor(weights / gamma + offset)
+        rank = np.log(scale) - gamma * (level - offset + 1)
+        value = halves[:, 2, :, 1] + level.astype(np.int64).astype(np.uint32) * np.uint32(0x9E3779B1)
+        return rank, (value >> np.uint32(16)).astype(np.uint16)
 
     def _known(self, items: list[tuple[str, int]]) -> np.ndarray:
         """Rows of the remembered draws of at most ``TERM_BLOCK`` items."""
         if len(self.rows) > MEMO_TERMS:
             self.rows.clear()
-        if missing := [i for i in items if i not in self.rows]:
+        if missing := list(set(items).difference(self.rows)):
             begin = len(self.rows)
             end = begin + len(missing)
             if end > len(self.ranks):
@@ -119,7 +119,7 @@ def to_hex(values: np.ndarray) -> str:
     return values.astype(">u2").tobytes().hex()
 
 
-def add_sample(docs: DataFrame, slots: int = 128, text: str = "text", out: str = "fingerprint") -> DataFrame:
+def add_sample(docs: DataFrame, slots: int = 64, text: str = "text", out: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of the whole text as four hex digits per slot.
 
     NULL, empty and blank texts have zeros throughout. Equal texts have equal
@@ -140,7 +140,7 @@ PAIR_SCHEMA = (
 )
 
 
-def compare_with_next(docs: DataFrame, slots: int = 128, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def compare_with_next(docs: DataFrame, slots: int = 64, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """How alike each document is to the next one and to a mixture of both.
 
     Documents are ordered by descending ``doc_id`` (NULL last, ties by a hash of the
