@@ -71,7 +71,7 @@ def links_within(values: np.ndarray, radius: int) -> np.ndarray:
     words = -(-n // 64)
     bits = np.zeros((words * 64, 64), np.uint8)
     bits[:n] = np.unpackbits(values.view(np.uint8).reshape(n, 8), axis=1)
-    planes = np.packbits(bits.T, axis=1, bitorder="little").view(np.uint64)
+    planes = np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view(np.uint64)
     flips = np.where(bits[:n].T, np.uint64(0xFFFFFFFFFFFFFFFF), np.uint64(0))
     counters = [np.zeros((n, words), np.uint64) for _ in range((radius + 1).bit_length())]
     over = np.zeros((n, words), np.uint64)
