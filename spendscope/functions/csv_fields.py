@@ -3,8 +3,8 @@
 A field is either double-quoted (commas and line breaks are text, a doubled
 quote is one quote) or runs up to the next comma. The pattern anchors every
 field at the start of the text or just after a separator, so empty fields are
-kept and never invented. The quoted branch uses the unrolled loop
-``"[^"]*(?:""[^"]*)*"`` so that long quoted notes do not recurse per character.
+kept and never invented. The quoted branch is possessive: it keeps no place to
+go back to, so a note with any number of doubled quotes needs no more stack.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendscope.settings import MISSING_TOKENS
 
-FIELD_PATTERN = r'(?<=^|,)("[^"]*(?:""[^"]*)*"(?=,|\z)|[^,]*)'
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 
 
 def split_fields(text: Column) -> Column:
@@ -50,10 +50,13 @@ def field_values(fields: Column) -> Column:
     return F.transform(fields, field_value)
 
 
-def header_names(fields: Column) -> Column:
-    """Header names from the raw header fields: one leading U+FEFF dropped, repeats numbered ``name.k``."""
-    names = F.transform(fields, unquote)
-    names = F.transform(names, lambda n, i: F.when(i == 0, F.regexp_replace(n, "^\ufeff", "")).otherwise(n))
+def header_names(line: Column) -> Column:
+    """Column names of a raw header line, repeats numbered ``name.k``.
+
+    One leading U+FEFF is dropped before the line is split, as a quoted first
+    name would otherwise not start with its quote.
+    """
+    names = F.transform(split_fields(F.regexp_replace(line, "^\ufeff", "")), unquote)
 
     def numbered(n: Column, i: Column) -> Column:
         earlier = F.size(F.filter(F.slice(names, 1, i), lambda m: m == n))

@@ -182,7 +182,7 @@ def ledger_columns(df: DataFrame) -> list[str]:
 def clean_ledger(ingested: DataFrame, settings: ReviewSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The typed ledger: every ingested record, with canonical columns, amounts, year, label, totals and indicators."""
     df = coalesce_aliases(ingested, settings)
-    for column in ("source_url", "source_file"):
+    for column in LEDGER_TEXT_COLUMNS:
         if column not in df.columns:
             df = df.withColumn(column, _typed_null())
     df = constituency_fallback(df)

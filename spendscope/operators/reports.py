@@ -189,7 +189,7 @@ def review_queue(window: DataFrame, size: int = DEFAULT_SETTINGS.queue_size) ->
 def resolve_entity(window: DataFrame, wanted: str | None) -> DataFrame:
     """The requested name if some window row has it exactly, else the smallest name; no row without names."""
     named = window.where(F.col("mp_name").isNotNull())
-    hit = F.max(F.when(F.col("mp_name") == F.lit(wanted), F.col("mp_name"))) if wanted else F.lit(None).cast("string")
+    hit = F.max(F.when(F.col("mp_name") == F.lit(wanted), F.col("mp_name"))) if wanted is not None else F.lit(None).cast("string")
     settled = named.agg(hit.alias("_hit"), F.min("mp_name").alias("_first"), F.count(F.lit(1)).alias("_n"))
     return settled.where(F.col("_n") > 0).select(
         F.coalesce("_hit", "_first").alias("mp_name"), F.col("_hit").isNotNull().alias("requested")

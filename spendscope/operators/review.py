@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.operators.ranking import ordered_positions
+from spendscope.session import ensure_checkpoint_dir
 
 ROW_KEY = ("file_id", "record_no")
 
@@ -48,6 +49,9 @@ def review_order() -> list[Column]:
 
 def review_rank(scored: DataFrame) -> DataFrame:
     """Add ``review_rank``: position by priority, flag count and total spend, all descending; ties in input order."""
+    # Stored first: ranks and shown values then come from the same computation.
+    ensure_checkpoint_dir(scored.sparkSession)
+    scored = scored.checkpoint()
     narrow = scored.select(*ROW_KEY, "source_url", "risk_priority_rank", "risk_flag_count", "total_spend")
     ranks = ordered_positions(narrow, review_order(), out="review_rank").select(*ROW_KEY, "review_rank")
     return scored.join(ranks, list(ROW_KEY))

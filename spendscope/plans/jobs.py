@@ -73,7 +73,7 @@ def ingest_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_lineage(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.source_lineage(ingest_returns(spark, folder))
+    return ingest.source_lineage(ingest.ingest_returns(read_inputs(spark, folder)))
 
 
 # Cleaning -------------------------------------------------------------------
@@ -91,7 +91,8 @@ def coalesce_aliases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.coalesce_aliases(ingest_returns(spark, folder))
+    """Not stored: each cleaning job reads the few columns that it needs."""
+    return clean.coalesce_aliases(ingest.ingest_returns(read_inputs(spark, folder)))
 
 
 def constituency_fallback(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +154,8 @@ def clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_required(clean_ledger(spark, folder))
+    """Answered from the ledger's columns alone: records are not read into it."""
+    return quality.check_required(clean.clean_ledger(ingest.ingest_returns(read_inputs(spark, folder))))
 
 
 def check_missing(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,9 +349,9 @@ def qa_exceptions(spark: SparkSession, folder: str, year: str = "ALL") -> DataFr
 
 
 def year_review_pack(spark: SparkSession, folder: str, year: str | None = None) -> DataFrame:
-    """Every review-page report for one year (the latest year when none is given), summarised per report."""
+    """Every review-page report for one year (the latest year when none is given), one row per report row."""
     ledger = clean_ledger(spark, folder)
-    return build_year_pack(pipeline.scored_rows(ledger), quality.validation_report(ledger), year).summary()
+    return build_year_pack(ingest.checkpointed(pipeline.scored_rows(ledger)), quality.validation_report(ledger), year).rows()
 
 
 # Whole runs and storage -------------------------------------------------------

@@ -2,14 +2,14 @@
 
 The scored rows are all-year (percentiles and ranks pool every year); the
 pack filters them to the requested year once and derives each page's
-reports from that window. ``summary()`` gives one row per report with its
-row count, computed by Spark, so the pack can be checked or logged without
-collecting any report to the driver.
+reports from that window. ``reports`` holds one DataFrame per report;
+``rows()`` is all of them in one table, each report row as JSON.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +22,17 @@ class YearReviewPack:
     year: str | None
     reports: dict
 
-    def summary(self) -> DataFrame:
+    def rows(self) -> DataFrame:
+        """One row per row of every report: ``report``, ``financial_year`` and ``row`` (JSON, NULL fields kept)."""
         parts = [
-            df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-                F.lit(name).alias("report"), F.lit(self.year).cast("string").alias("financial_year"), "row_count"
+            df.select(
+                F.lit(name).alias("report"),
+                F.lit(self.year).cast("string").alias("financial_year"),
+                F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}).alias("row"),
             )
             for name, df in self.reports.items()
         ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return reduce(DataFrame.unionByName, parts)
 
 
 def latest_year(scored: DataFrame) -> str | None:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,11 +111,13 @@ def publish_outputs(tables: dict, out_dir: str, csv: bool = True) -> DataFrame:
     counts = []
     for name, df in tables.items():
         folder = os.path.join(out_dir, name)
+        written = Observation()
+        df = df.observe(written, F.count(F.lit(1)).alias("rows"))
         if csv:
             write_csv_table(df, folder)
         else:
             df.write.mode("overwrite").parquet(folder)
-        counts.append((name, df.count()))
+        counts.append((name, written.get["rows"]))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -1,8 +1,8 @@
 """Landed files: which landing a link reads, which landings are unreadable, and their fields.
 
 Landings are small (one row per downloaded file) and records are large, so
-every step here aggregates records per file before meeting the landings, and
-leaves join strategy to adaptive execution: a side is broadcast only once its
+records are counted per file and number of fields before those counts meet the
+landings. Joins of the records themselves leave their strategy to adaptive execution: a side is broadcast only once its
 measured size is under the broadcast threshold, and a hot file (the
 consolidated one holds a tenth of all records) is split by the skew-join rule.
 """
@@ -19,7 +19,7 @@ from spendscope.session import ensure_checkpoint_dir
 
 def landing_headers(landings: DataFrame) -> DataFrame:
     """Landings with their parsed header: ``header`` (names, repeats numbered) and ``width``."""
-    names = header_names(split_fields(F.col("header_line")))
+    names = header_names(F.col("header_line"))
     return landings.select(
         "file_id",
         "publisher",
@@ -54,13 +54,15 @@ def landing_status(landings: DataFrame, records: DataFrame) -> DataFrame:
     """
     headed = landing_headers(landings)
     widths = headed.select("file_id", "width")
-    per_record = records.select(
-        "file_id", (F.col("record") != "").alias("filled"), F.size(split_fields(F.col("record"))).alias("n_fields")
-    ).join(widths, "file_id")
-    per_file = per_record.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("record_count"),
-        F.count_if("filled").alias("filled_count"),
-        F.count_if(F.col("width").isNotNull() & (F.col("n_fields") > F.col("width"))).alias("too_wide"),
+    per_width = (
+        records.select("file_id", (F.col("record") != "").alias("filled"), F.size(split_fields(F.col("record"))).alias("n_fields"))
+        .groupBy("file_id", "n_fields")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("filled").alias("n_filled"))
+    )
+    per_file = per_width.join(widths, "file_id").groupBy("file_id").agg(
+        F.sum("n").alias("record_count"),
+        F.sum("n_filled").alias("filled_count"),
+        F.sum(F.when(F.col("n_fields") > F.col("width"), F.col("n")).otherwise(0)).alias("too_wide"),
     )
     status = headed.join(per_file, "file_id", "left").select(
         "file_id",

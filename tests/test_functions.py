@@ -81,5 +81,18 @@ def pytest_approx(x: float):
 
 def test_header_names_drop_bom_and_number_repeats(spark):
     df = spark.createDataFrame([("\ufeffName,Reason,Reason,\"A, B\",Reason",)], "h string")
-    names = df.select(header_names(split_fields(F.col("h"))).alias("n")).first()["n"]
+    names = df.select(header_names(F.col("h")).alias("n")).first()["n"]
     assert names == ["Name", "Reason", "Reason.1", "A, B", "Reason.2"]
+
+
+def test_marked_and_quoted_header_stays_whole(spark):
+    df = spark.createDataFrame([('\ufeff"Name, full",Office',)], "h string")
+    assert df.select(header_names(F.col("h")).alias("n")).first()["n"] == ["Name, full", "Office"]
+
+
+def test_field_with_very_many_doubled_quotes(spark):
+    # Made up: a note of nothing but quotes between two plain fields.
+    note = '"' + '""' * 50_000 + '"'
+    df = spark.createDataFrame([(f"a,{note},b",)], "r string")
+    values = df.select(field_values(split_fields(F.col("r"))).alias("v")).first()["v"]
+    assert values == ["a", '"' * 50_000, "b"]

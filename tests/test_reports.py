@@ -46,3 +46,10 @@ def test_peer_table_is_top_rows_per_group(scored):
     cols = ["peer_group", "position", "mp_name", "financial_year", "total_spend"]
     key = lambda df: sorted(tuple(str(v) for v in row) for row in df[cols].itertuples(index=False))
     assert key(got) == key(expected)
+
+
+def test_an_empty_wanted_name_is_a_request(spark):
+    window = spark.createDataFrame([("",), ("Ada",)], "mp_name string")
+    assert tuple(reports.resolve_entity(window, "").first()) == ("", True)
+    assert tuple(reports.resolve_entity(window, None).first()) == ("", False)
+    assert tuple(reports.resolve_entity(window, "Bob").first()) == ("", False)
