@@ -19,6 +19,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -111,6 +112,12 @@ class Lattice:
                 share[end - length] += part
 
 
+@lru_cache(maxsize=1)
+def _lattice(pieces: tuple[bytes, ...], scores: bytes) -> Lattice:
+    """A Python worker keeps its lattice, with the words that it remembers, from task to task."""
+    return Lattice(list(pieces), np.frombuffer(scores))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
 
@@ -174,7 +181,7 @@ def train(texts: DataFrame, model_file: str, text: str = "text", rounds: int = 1
 
 def _expected(pieces: list[bytes], scores: np.ndarray):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, into = Lattice(pieces, scores), np.zeros(len(pieces))
+        lattice, into = _lattice(tuple(pieces), scores.tobytes()), np.zeros(len(pieces))
         for batch in batches:
             for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 lattice.expect(word, n, into)
@@ -198,16 +205,18 @@ def add_score(docs: DataFrame, model: CorpusModel, text: str = "text") -> DataFr
     text and distinct word, which meets the word's count in a join.
     """
     tokens, distinct, discount, freed = max(model.tokens, 1), model.distinct, model.discount, model.freed
-    frequent, pieces, scores, ends = model.frequent, model.pieces, model.scores, model.texts
+    pieces, scores, ends = tuple(model.pieces), model.scores.tobytes(), model.texts
 
     def word_score(count: float, inside: float) -> float:
         return math.log10(max(count - discount, 0) / tokens + freed * math.exp(max(inside, -600.0))) if inside > -600 or count else inside / math.log(10) + math.log10(freed)
 
+    whole = _lattice(pieces, scores)
+    at_hand = {w: (math.log10(c + 1), word_score(c, whole.word(w))) for w, c in model.frequent.items()}
+    end = word_score(ends, whole.end)
+
     @F.arrow_udf("array<struct<word: binary, n: long, pieces: double, n_tokens: long, n_known: long, base: double, score: double>>")
     def entries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lattice, made = Lattice(pieces, scores), 0
-        at_hand = {w: (math.log10(c + 1), word_score(c, lattice.word(w))) for w, c in frequent.items()}
-        end = word_score(ends, lattice.end)
+        lattice, made = _lattice(pieces, scores), 0
         for texts in batches:
             out = []
             for t in texts:
