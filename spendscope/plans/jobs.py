@@ -369,5 +369,5 @@ def publish_outputs(spark: SparkSession, folder: str) -> DataFrame:
 def read_outputs(spark: SparkSession, folder: str, name: str = "review") -> DataFrame:
     out = work_folder(spark, "published")
     pipeline.audit_run(read_inputs(spark, folder), out)
-    return storage.read_outputs(spark, out, name)
+    return pipeline.read_published(spark, out, name)
 

@@ -54,6 +54,18 @@ def build_run(inputs: LandedInputs, settings: ReviewSettings = DEFAULT_SETTINGS)
     return RunTables(ingested, cleaned, validation_report(cleaned, settings), scored, review_dataset(scored))
 
 
+def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A published table of a run; one never published has no rows and the columns of a run without readable files."""
+    schema_of = None
+    if name in ("ingested", "cleaned", "scored"):
+        schema_of = spark.createDataFrame([], "file_id long, record_no long, source_url string, source_file string")
+        if name != "ingested":
+            schema_of = clean_ledger(schema_of)
+        if name == "scored":
+            schema_of = scored_rows(schema_of)
+    return read_outputs(spark, out_dir, name, schema_of)
+
+
 def _stage(df: DataFrame, folder: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)

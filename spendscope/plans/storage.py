@@ -6,12 +6,18 @@ commas, quotes or line breaks quoted with inner quotes doubled, surrounding
 spaces kept, NULL and empty text as an empty field. The table's schema is
 stored beside the data in a ``_schema`` sub-folder, which file listings skip,
 so a reader gets the same columns and types back.
+
+The tables of a run appear together: they are written to ``<out>/<version>/<table>``, and
+one empty file ``<out>/_complete/<version>``, made last, lets readers see them. A run
+that fails before leaves the earlier tables as they were. Earlier versions are kept.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -87,10 +93,10 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_csv_table(df: DataFrame, folder: str) -> None:
-    """Write ``df`` as a headed CSV folder, replacing earlier content, with its schema beside it."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
+    """Write ``df`` as a headed CSV folder with its schema beside it."""
+    df.write.options(**CSV_WRITE_OPTIONS).csv(folder)
     schema = df.sparkSession.createDataFrame([(df.schema.json(),)], "schema string")
-    schema.coalesce(1).write.mode("overwrite").text(os.path.join(folder, "_schema"))
+    schema.coalesce(1).write.text(os.path.join(folder, "_schema"))
 
 
 def stored_schema(spark: SparkSession, folder: str) -> T.StructType | None:
@@ -105,19 +111,27 @@ def read_csv_table(spark: SparkSession, folder: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(folder)
 
 
+def _complete_versions(spark: SparkSession, out_dir: str) -> list[str]:
+    """The complete versions under ``out_dir``, newest first."""
+    marks, fs = _hadoop_path(spark, os.path.join(out_dir, "_complete"))
+    return sorted((s.getPath().getName() for s in fs.listStatus(marks)), reverse=True) if fs.exists(marks) else []
+
+
 def publish_outputs(tables: dict, out_dir: str, csv: bool = True) -> DataFrame:
-    """Write each table once to ``out_dir/<name>`` and return (table_name, row_count)."""
+    """Write each table once, let readers see all of them together, and return (table_name, row_count)."""
     spark = next(iter(tables.values())).sparkSession
-    counts = []
+    version, counts = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", []
     for name, df in tables.items():
-        folder = os.path.join(out_dir, name)
+        folder = os.path.join(out_dir, version, name)
         written = Observation()
         df = df.observe(written, F.count(F.lit(1)).alias("rows"))
         if csv:
             write_csv_table(df, folder)
         else:
-            df.write.mode("overwrite").parquet(folder)
+            df.write.parquet(folder)
         counts.append((name, written.get["rows"]))
+    mark, fs = _hadoop_path(spark, os.path.join(out_dir, "_complete", version))
+    fs.create(mark).close()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -125,17 +139,17 @@ DEFAULT_SCHEMAS = {"review": REVIEW_SCHEMA, "validation": VALIDATION_SCHEMA}
 
 
 def read_outputs(spark: SparkSession, out_dir: str, name: str, schema_of: DataFrame | None = None) -> DataFrame:
-    """A published table read back with its schema; a table never written is empty with its schema.
+    """The newest published table called ``name``; one never published is empty with its columns.
 
-    The schema comes from the stored ``_schema``; for a table never written it
-    comes from ``schema_of`` (a frame of the producing query) or the fixed
+    Those columns come from ``schema_of`` (a frame of the producing query) or the fixed
     schema of the review and validation tables.
     """
-    folder = os.path.join(out_dir, name)
-    schema = stored_schema(spark, folder) if path_exists(spark, folder) else None
-    if schema is not None:
-        return read_csv_table(spark, folder, schema)
+    for version in _complete_versions(spark, out_dir):
+        folder = os.path.join(out_dir, version, name)
+        if path_exists(spark, folder):
+            schema = stored_schema(spark, folder)
+            return read_csv_table(spark, folder, schema) if schema is not None else spark.read.parquet(folder)
     fallback = schema_of.schema if schema_of is not None else DEFAULT_SCHEMAS.get(name)
     if fallback is None:
         raise ValueError(f"no stored or default schema for table {name!r}")
-    return spark.createDataFrame([], fallback).where(F.lit(False))
+    return spark.createDataFrame([], fallback)
