@@ -16,14 +16,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.operators import clean, peers, quality, reports, review, rules
+from spendscope.operators import checks, clean, members, peers, quality, reports, review, rules
 from spendscope.operators.approx import approx_peer_percentiles as approx_percentiles
 from spendscope.plans import pipeline, storage
 from spendscope.plans.pack import year_review_pack as build_year_pack
 from spendscope.session import ensure_checkpoint_dir
 from spendscope.settings import MONEY_COLUMNS, REMAINING_COLUMNS
 from spendscope.sources import ingest, landings, links
-from spendscope.sources.tables import read_inputs
+from spendscope.sources.tables import LandedInputs, read_inputs, read_table
 
 KEY = ["file_id", "record_no"]
 
@@ -354,6 +354,56 @@ def year_review_pack(spark: SparkSession, folder: str, year: str | None = None)
     return build_year_pack(ingest.checkpointed(pipeline.scored_rows(ledger)), quality.validation_report(ledger), year).rows()
 
 
+# Members and publishers ---------------------------------------------------------
+
+
+def _register(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "member_register")
+
+
+def _resolved(spark: SparkSession, folder: str) -> DataFrame:
+    return members.resolve_members(clean_ledger(spark, folder), read_inputs(spark, folder).landings, _register(spark, folder))
+
+
+def resolve_members(spark: SparkSession, folder: str) -> DataFrame:
+    return _resolved(spark, folder).select(*KEY, "member_id", "matched_by")
+
+
+def missing_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return members.missing_returns(_resolved(spark, folder), _register(spark, folder))
+
+
+def shared_name_members(spark: SparkSession, folder: str) -> DataFrame:
+    return members.shared_name_members(_resolved(spark, folder))
+
+
+def year_on_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    return members.year_on_year_change(_resolved(spark, folder))
+
+
+def priority_changes(spark: SparkSession, folder: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Whose priority the files landed after ``as_of`` changed: the whole review, run without and with them."""
+    inputs, register = read_inputs(spark, folder), _register(spark, folder)
+    landed_at = inputs.landings.schema["landed_at"].dataType
+    earlier = inputs.landings.where(F.col("landed_at") <= F.lit(as_of).cast(landed_at))
+
+    def run(landed: DataFrame) -> DataFrame:
+        ingested = ingest.ingest_returns(LandedInputs(inputs.pages, landed, inputs.records), materialize=True)
+        ledger = ingest.checkpointed(clean.clean_ledger(ingested))
+        return members.resolve_members(rules.score_records(peers.engineer_features(ledger)), landed, register)
+
+    return members.priority_changes(run(earlier), run(inputs.landings))
+
+
+def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.reconcile_totals(clean_ledger(spark, folder))
+
+
+def publisher_summary(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = read_inputs(spark, folder)
+    return checks.publisher_summary(score_records(spark, folder), inputs.landings, landings.skip_bad_files(inputs.landings, inputs.records))
+
+
 # Whole runs and storage -------------------------------------------------------
 
 
