@@ -191,9 +191,6 @@ def _expected(pieces: list[bytes], scores: np.ndarray):
     return counted
 
 
-ENTRY = pa.struct([("word", pa.binary()), ("n", pa.int64()), ("pieces", pa.float64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
-
-
 def add_score(docs: DataFrame, model: CorpusModel, text: str = "text") -> DataFrame:
     """Add ``n_tokens`` (words and one end), ``n_known`` (those seen in training), ``base_score`` and ``score``.
 
@@ -202,7 +199,8 @@ def add_score(docs: DataFrame, model: CorpusModel, text: str = "text") -> DataFr
     All rows are kept with their columns, except ``text`` itself and those with the new names.
 
     Each task scores the frequent words of its texts. For the others it emits one entry per
-    text and distinct word, which meets the word's count in a join.
+    text and distinct word, which meets the word's count in a join. The join brings equal words
+    together, so only then are they segmented, about once each.
     """
     tokens, distinct, discount, freed = max(model.tokens, 1), model.distinct, model.discount, model.freed
     pieces, scores, ends = tuple(model.pieces), model.scores.tobytes(), model.texts
@@ -214,13 +212,13 @@ def add_score(docs: DataFrame, model: CorpusModel, text: str = "text") -> DataFr
     at_hand = {w: (math.log10(c + 1), word_score(c, whole.word(w))) for w, c in model.frequent.items()}
     end = word_score(ends, whole.end)
 
-    @F.arrow_udf("array<struct<word: binary, n: long, pieces: double, n_tokens: long, n_known: long, base: double, score: double>>")
+    @F.arrow_udf("array<struct<word: binary, n: long, n_tokens: long, n_known: long, base: double, score: double>>")
     def entries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lattice, made = _lattice(pieces, scores), 0
+        made = 0
         for texts in batches:
-            out = []
+            rare, times, ends_at, totals = [], [], [0], []
             for t in texts:
-                n_tokens, known, base, score, rare = 1, int(ends > 0), math.log10(ends + 1), end, []
+                n_tokens, known, base, score = 1, int(ends > 0), math.log10(ends + 1), end
                 for words in word_blocks(t.as_py()):
                     n_tokens += len(words)
                     for word, n in Counter(words).items():
@@ -229,18 +227,29 @@ def add_score(docs: DataFrame, model: CorpusModel, text: str = "text") -> DataFr
                             base += n * here[0]
                             score += n * here[1]
                         else:
-                            rare.append((word, n, lattice.word(word), None, None, None, None))
+                            rare.append(word)
+                            times.append(n)
                 made += 1
                 # No word holds a space: this entry joins no count, and differs from row to row to spread over the tasks.
-                rare.append((b" %d" % made, 0, None, n_tokens, known, base, score))
-                out.append(rare)
-            yield _entries(out)
+                rare.append(b" %d" % made)
+                times.append(0)
+                ends_at.append(len(rare))
+                totals.append((n_tokens, known, base, score))
+            yield _entries(rare, times, ends_at, totals)
+
+    @F.arrow_udf("double")
+    def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        lattice = _lattice(pieces, scores)
+        for words in batches:
+            coded = words.dictionary_encode()
+            values = [0.0 if w.startswith(b" ") else lattice.word(w) for w in coded.dictionary.to_pylist()]
+            yield pa.array(values, pa.float64()).take(coded.indices)
 
     names = ["n_tokens", "n_known", "base_score", "score"]
     kept = other_columns(docs, [*names, text])
     numbered = docs.select(F.struct(F.monotonically_increasing_id().alias("_row"), *kept).alias("_doc"), column(text).cast("binary").alias("_text"))
     rows = numbered.select("_doc", entries("_text").alias("_entries")).select("_doc", F.explode("_entries").alias("_e"))
-    joined = rows.select("_doc", "_e.*").join(model.counts.withColumnRenamed("n", "count"), "word", "left")
+    joined = rows.select("_doc", "_e.*").join(model.counts.withColumnRenamed("n", "count"), "word", "left").withColumn("pieces", spelled("word"))
     count, inside = F.coalesce("count", F.lit(0)), F.col("pieces")
     mixed = F.when(
         (inside > -600) | (count > 0), F.log10(F.greatest(count - discount, F.lit(0.0)) / tokens + freed * F.exp(F.greatest(inside, F.lit(-600.0))))
@@ -254,8 +263,14 @@ def add_score(docs: DataFrame, model: CorpusModel, text: str = "text") -> DataFr
     return total.select("_doc.*", *names).drop("_row")
 
 
-def _entries(rows: list[list[tuple]]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-    columns = zip(*(entry for r in rows for entry in r), strict=True)
-    values = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ENTRY, strict=True)], fields=list(ENTRY))
-    return pa.ListArray.from_arrays(pa.array(offsets), values)
+def _entries(words: list[bytes], times: list[int], ends: list[int], totals: list[tuple]) -> pa.Array:
+    """One list of entries per text; only its last entry holds the text's totals."""
+    last, others = np.array(ends[1:], np.int64) - 1, np.ones(len(words), bool)
+    others[last] = False
+    columns = [pa.array(words, pa.binary()), pa.array(times, pa.int64())]
+    for values, kind in zip(zip(*totals, strict=True), (np.int64, np.int64, np.float64, np.float64), strict=False):
+        column_values = np.zeros(len(words), kind)
+        column_values[last] = values
+        columns.append(pa.array(column_values, mask=others))
+    names = ["word", "n", "n_tokens", "n_known", "base", "score"]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, names))
