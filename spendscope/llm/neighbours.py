@@ -4,12 +4,14 @@ Building: each distinct vector is a node. Random blocks of nodes, compared in
 full, give every node its first neighbours. Then, round by round, each node
 brings its neighbours and those that name it together, as neighbours of
 neighbours are likely to be neighbours: every member learns of the nearest
-others it meets, and keeps the best.
+others it meets, and keeps the best. Two members that met before are not compared
+again. Rounds go on until hardly any list changes, however large the table is.
 
 Searching is greedy: a query starts from its own node's neighbours, looks at the
-neighbours of the best nodes that it has not visited, and goes on for a few
-rounds. The nodes found are then compared by their original vectors in double
-precision.
+neighbours of the best nodes that it has not visited, and goes on until it has
+visited all of the best. How many count as the best is doubled until that hardly
+changes the answers. The nodes found are then compared by their original vectors
+in double precision.
 
 While building and searching, vectors travel as one byte per component and one
 scale; this rounding affects which nodes are found, never a returned score.
@@ -62,9 +64,13 @@ def _vectors(codes: list[bytes]) -> np.ndarray:
     return rows[:, 4:].astype(np.float32), np.ascontiguousarray(rows[:, :4]).view(np.float32)
 
 
-def _nearest(ids: np.ndarray, codes: list[bytes], floors: np.ndarray, most: int) -> list[dict]:
-    """For each member its ``most`` nearest others, as far as they beat its floor."""
-    if len(ids) < 2:
+def _nearest(ids: np.ndarray, codes: list[bytes], floors: np.ndarray, fresh: np.ndarray, most: int) -> list[tuple]:
+    """For each member its ``most`` nearest others, as far as they beat its floor; of each pair at least one is fresh."""
+    # Who is both a neighbour and names the node comes twice, and has met the others if either link is old.
+    order = np.lexsort((fresh, ids))
+    order = order[np.diff(ids[order], prepend=ids[order[:1]] - 1) != 0]
+    ids, floors, fresh, codes = ids[order], floors[order], fresh[order], [codes[i] for i in order]
+    if len(ids) < 2 or not fresh.any():
         return []
     values, scales = _vectors(codes)
     most, found = min(most, len(ids) - 1), []
@@ -73,6 +79,7 @@ def _nearest(ids: np.ndarray, codes: list[bytes], floors: np.ndarray, most: int)
         # Whole numbers, so that a pair has the same score wherever it meets.
         scores = (values[here] @ values.T) * (scales[here] * scales.T)
         scores[np.arange(len(scores)), np.arange(begin, begin + len(scores))] = -np.inf
+        scores[np.ix_(~fresh[here], ~fresh)] = -np.inf
         best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
         value = np.take_along_axis(scores, best, 1)
         row, col = np.nonzero(value > floors[here][:, None])
@@ -81,15 +88,16 @@ def _nearest(ids: np.ndarray, codes: list[bytes], floors: np.ndarray, most: int)
 
 
 def _meetings(most: int) -> Column:
-    """A function of arrays of (id, code, floor) that compares the members of each."""
+    """A function of arrays of (id, code, floor, fresh) that compares the members of each."""
 
     def compared(groups: pa.Array) -> pa.Array:
         members = groups.flatten()
-        ids, floors = (members.field(i).to_numpy(zero_copy_only=False) for i in (0, 2))
+        ids, floors, fresh = (members.field(i).to_numpy(zero_copy_only=False) for i in (0, 2, 3))
         codes = members.field(1).to_pylist()
         sizes, at, found, ends = groups.value_lengths().to_pylist(), 0, [], [0]
         for n in sizes:
-            pairs = _nearest(ids[at : at + n], codes[at : at + n], floors[at : at + n], most)
+            here = slice(at, at + n)
+            pairs = _nearest(ids[here], codes[here], floors[here], fresh[here], most)
             found += pairs
             ends.append(ends[-1] + sum(len(p[0]) for p in pairs))
             at += n
@@ -107,38 +115,52 @@ def _best(pairs: DataFrame, key: str, keep: int) -> DataFrame:
     )
 
 
-def build_graph(nodes: DataFrame, neighbours: int = 32, rounds: int = 4, learnt: int = 8) -> DataFrame:
-    """The graph of ``nodes`` (``node``, ``code``), with ``near``: each node's nearest found, as (score, b), best first."""
+def build_graph(nodes: DataFrame, neighbours: int = 32, learnt: int = 8, settled: float = 0.02) -> DataFrame:
+    """The graph of ``nodes`` (``node``, ``code``), with ``near``: each node's nearest found, as (score, b), best first.
+
+    It is done when a round replaces no more than the share ``settled`` of all neighbours.
+    """
     count = nodes.count()
     blocks = -(-count // BLOCK)
-    member = F.struct("node", "code", F.lit(float("-inf")).cast("float").alias("floor"))
+    member = F.struct("node", "code", F.lit(float("-inf")).cast("float").alias("floor"), F.lit(True).alias("fresh"))
     first: DataFrame | None = None
     for seed in range(1 if blocks < 2 else 2):
         groups = nodes.groupBy(F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(max(blocks, 1)))).agg(F.collect_list(member).alias("members"))
         pairs = groups.select(F.explode(_meetings(neighbours)("members")).alias("p")).select("p.*")
         first = pairs if first is None else first.unionByName(pairs)
-    graph = nodes.join(_best(first, "node", neighbours), "node", "left").checkpoint()
+    graph = _renewed(nodes.withColumn("old", _nobody()), _best(first, "node", neighbours))
     if blocks < 2:
-        return graph
-    for _ in range(rounds):
+        return graph.drop("fresh")
+    while graph.agg(F.sum(F.size("fresh"))).first()[0] > settled * count * neighbours:
         floor = F.when(F.size("near") >= neighbours, F.element_at("near", -1)["score"]).otherwise(float("-inf")).cast("float")
-        known = graph.select("node", "code", floor.alias("floor"), "near")
-        edges = known.select("node", "code", "floor", F.explode("near.b").alias("b"))
-        naming = edges.select(F.col("b").alias("at"), "node", "code", "floor")
-        named = edges.select(F.col("node").alias("at"), "b").join(known.select(F.col("node").alias("b"), "code", "floor"), "b")
+        known = graph.select("node", "code", floor.alias("floor"), "near", "fresh")
+        link = F.transform("near.b", lambda b: F.struct(b.alias("b"), F.array_contains("fresh", b).alias("fresh")))
+        edges = known.select("node", "code", "floor", F.explode(link).alias("link")).select("node", "code", "floor", "link.*")
+        naming = edges.select(F.col("b").alias("at"), "node", "code", "floor", "fresh")
+        named = edges.select(F.col("node").alias("at"), "b", "fresh").join(known.select(F.col("node").alias("b"), "code", "floor"), "b")
         hubs = edges.groupBy(F.col("b").alias("at")).count().where(F.col("count") > MEETING)
         part = F.lit(0)
         if not hubs.isEmpty():
             naming = naming.join(hubs, "at", "left")
             part = F.pmod(F.xxhash64("node"), F.ceil(F.coalesce("count", F.lit(1)) / MEETING))
-        meeting = naming.select("at", part.cast("long").alias("part"), "node", "code", "floor").unionByName(
-            named.select("at", F.lit(0).cast("long").alias("part"), F.col("b").alias("node"), "code", "floor")
+        meeting = naming.select("at", part.cast("long").alias("part"), "node", "code", "floor", "fresh").unionByName(
+            named.select("at", F.lit(0).cast("long").alias("part"), F.col("b").alias("node"), "code", "floor", "fresh")
         )
-        groups = meeting.groupBy("at", "part").agg(F.collect_set(F.struct("node", "code", "floor")).alias("members"))
+        groups = meeting.groupBy("at", "part").agg(F.collect_list(F.struct("node", "code", "floor", "fresh")).alias("members"))
         learned = groups.select(F.explode(_meetings(learnt)("members")).alias("p")).select("p.*")
         before = graph.select(F.col("node").alias("a"), F.explode("near").alias("n")).select("a", "n.b", "n.score")
-        graph = nodes.join(_best(learned.unionByName(before), "node", neighbours), "node", "left").checkpoint()
-    return graph
+        graph = _renewed(graph.select("node", "code", F.col("near.b").alias("old")), _best(learned.unionByName(before), "node", neighbours))
+    return graph.drop("fresh")
+
+
+def _nobody() -> Column:
+    return F.array().cast("array<long>")
+
+
+def _renewed(nodes: DataFrame, best: DataFrame) -> DataFrame:
+    """The nodes with their new lists, and in ``fresh`` the neighbours that were not in ``old``."""
+    fresh = F.array_except(F.coalesce("near.b", _nobody()), F.coalesce("old", _nobody()))
+    return nodes.join(best, "node", "left").select("node", "code", "near", fresh.alias("fresh")).checkpoint()
 
 
 def _looked_at(neighbours: pa.Array, codes: pa.Array, query: pa.Array, floor: pa.Array) -> pa.Array:
@@ -152,8 +174,12 @@ def _looked_at(neighbours: pa.Array, codes: pa.Array, query: pa.Array, floor: pa
     return pa.array(out, pa.list_(pa.struct([("score", pa.float32()), ("b", pa.int64())])))
 
 
-def search_graph(graph: DataFrame, queries: DataFrame, rounds: int = 4, visits: int = 64, beam: int = 256) -> DataFrame:
-    """For each node in ``queries``, the best nodes found: ``node`` and ``found``, (score, b) best first."""
+def search_graph(graph: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128, settled: float = 0.02) -> DataFrame:
+    """For each node in ``queries``, the best nodes found: ``node`` and ``found``, (score, b) best first.
+
+    A search ends when the ``beam`` best nodes of every query are visited. It is then widened to twice
+    as many, until that replaces no more than the share ``settled`` of the ``k`` best.
+    """
     look = F.arrow_udf(_looked_at, "array<struct<score: float, b: long>>")
     codes = graph.select(F.col("node").alias("b"), F.col("code").alias("near_code"))
     lists = stored(
@@ -163,12 +189,22 @@ def search_graph(graph: DataFrame, queries: DataFrame, rounds: int = 4, visits:
         .agg(F.collect_list(F.struct("b", "near_code")).alias("around"))
     )
     state = graph.join(queries, "node", "left_semi").select(
-        "node", "code", F.transform(F.coalesce("near", F.array().cast("array<struct<score: float, b: long>>")), lambda n: F.struct(n["score"].alias("score"), n["b"].alias("b"), F.lit(False).alias("seen"))).alias("found")
+        "node", "code", F.transform(F.coalesce("near", F.array().cast("array<struct<score: float, b: long>>")), lambda n: F.struct(n["score"].alias("score"), n["b"].alias("b"), F.lit(False).alias("seen"))).alias("found"),
+        _nobody().alias("top"),
     )
-    for _ in range(rounds):
+    while True:
         state = state.checkpoint()
-        fresh = F.slice(F.filter("found", lambda n: ~n["seen"]), 1, visits)
-        floor = F.when(F.size("found") >= beam, F.element_at("found", -1)["score"]).otherwise(float("-inf")).cast("float")
+        unseen = F.filter(F.slice("found", 1, beam), lambda n: ~n["seen"])
+        if state.where(F.size(unseen) > 0).isEmpty():
+            top = F.slice("found.b", 1, k)
+            changed = state.agg(F.sum(F.size(F.array_except(top, "top"))), F.sum(F.size(top))).first()
+            if (changed[0] or 0) <= settled * (changed[1] or 0):
+                break
+            state, beam = state.withColumn("top", top), 2 * beam
+            continue
+        # Twice the beam is kept, so that a wider search can go on from here.
+        fresh = F.slice(unseen, 1, beam // 2)
+        floor = F.when(F.size("found") >= 2 * beam, F.element_at("found", -1)["score"]).otherwise(float("-inf")).cast("float")
         going = state.select("node", "code", floor.alias("floor"), F.explode(fresh["b"]).alias("b"))
         met = going.join(lists, "b").select("node", F.explode(look("around.b", "around.near_code", "code", "floor")).alias("n"))
         visited = state.withColumn("fresh", fresh["b"]).select(
@@ -176,8 +212,8 @@ def search_graph(graph: DataFrame, queries: DataFrame, rounds: int = 4, visits:
         ).select("node", "n.score", "n.b", (F.col("n.seen") | F.array_contains("fresh", F.col("n.b"))).alias("seen"))
         every = met.select("node", "n.score", "n.b", F.lit(False).alias("seen")).where("b <> node").unionByName(visited)
         merged = every.groupBy("node", "b").agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
-        best = merged.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "b", "seen")), asc=False), 1, beam).alias("found"))
-        state = state.select("node", "code").join(best, "node", "left")
+        best = merged.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "b", "seen")), asc=False), 1, 2 * beam).alias("found"))
+        state = state.select("node", "code", "top").join(best, "node", "left")
     return state.select("node", F.transform("found", lambda n: F.struct(n["score"].alias("score"), n["b"].alias("b"))).alias("found"))
 
 
@@ -200,7 +236,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, compared: int = 3
 
     queries = members.where(is_query)
     graph = build_graph(nodes.select("node", "code"))
-    found = search_graph(graph, queries.select("node").distinct())
+    found = search_graph(graph, queries.select("node").distinct(), k)
     own = F.array(F.struct(F.lit(float("inf")).cast("float").alias("score"), F.col("node").alias("b")))
     pairs = found.select("node", F.explode(F.concat(own, F.slice(F.coalesce("found", own), 1, compared * k))).alias("n")).select("node", "n.b").distinct()
     exact = (

@@ -153,3 +153,11 @@ def test_nearest_vectors_with_copies_and_unusable_rows(spark):
     for query in (i for i in known if i % 20 == 0):
         expected = sorted((-float(known[query] @ v), i) for i, v in known.items() if i != query)[:5]
         assert [r.vec_id for r in sorted(rows, key=lambda r: r.rank) if r.query_id == query] == [i for _, i in expected]
+
+
+def test_search_goes_on_until_the_best_are_visited(spark):
+    # Each node knows only the next, which is nearer to the first node than all before it.
+    rows = [(i, [float(i + 1), 0.0], [(float(i + 2), i + 1)] if i < 9 else []) for i in range(10)]
+    graph = spark.createDataFrame(rows, "node long, v array<float>, near array<struct<score: float, b: long>>").select("node", neighbours._coded("v").alias("code"), "near")
+    found = neighbours.search_graph(graph, graph.where("node = 0").select("node")).first().found
+    assert [n.b for n in found] == list(range(9, 0, -1))
