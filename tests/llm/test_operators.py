@@ -57,7 +57,7 @@ def test_sampling_estimates_weighted_overlap(odd):
     truth = sum((x & y).values()) / sum((x | y).values())
     assert abs(sampling.likeness(sampler.fingerprint(a), sampler.fingerprint(b)) - truth) < 0.05
     prints = [r.fingerprint for r in sampling.add_sample(odd).orderBy("doc_id").collect()]
-    assert prints[1] == prints[2] == prints[3] == "0" * 256 and prints[4] == prints[5] == prints[0]
+    assert prints[1] == prints[2] == prints[3] == "0" * 512 and prints[4] == prints[5] == prints[0]
 
 
 def test_next_document_crosses_partitions(spark):
@@ -65,6 +65,7 @@ def test_next_document_crosses_partitions(spark):
     rows = sampling.compare_with_next(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert len(rows) == 40
     import hashlib
+    assert any(r.near_next * 64 % 1 for r in rows) and all(r.near_next * 128 % 1 == 0 for r in rows)
 
     for r in rows:
         text, after = texts[r.doc_id], texts[(r.doc_id - 1) % 40]
