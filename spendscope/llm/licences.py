@@ -30,8 +30,9 @@ SENTENCES = {
     "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-comply": "you may not use this file except in compliance with the license",
     "apache-as-is": "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl2-later": "either version 2 of the license or at your option any later version",
+    "gpl3-later": "either version 3 of the license or at your option any later version",
     "mpl-subject": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "unlicense-free": "this is free and unencumbered software released into the public domain",
 }
@@ -64,8 +65,8 @@ RULES = {
     "BSD-2-Clause": ("bsd-grant", "bsd-source", "bsd-binary"),
     "BSD-3-Clause": ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"),
     "Apache-2.0": ("apache-comply", "apache-as-is"),
-    "GPL-2.0": ("gpl2-free",),
-    "GPL-3.0": ("gpl-free",),
+    "GPL-2.0": ("gpl-terms", "gpl2-later"),
+    "GPL-3.0": ("gpl-terms", "gpl3-later"),
     "MPL-2.0": ("mpl-subject",),
     "Unlicense": ("unlicense-free",),
 }
@@ -74,7 +75,11 @@ INCLUDES = {"BSD-3-Clause": "BSD-2-Clause"}
 
 # Every sentence above holds one of these, so other texts need no closer look.
 HINT = r"(?i)licen[cs]ed?|permission|permitted|redistribut|warrant|copyright|unencumbered|\bcc[ -]?(?:by|0)"
-SENTENCE_ENDS = r"(?:[.;:][^\p{L}\p{N}\s]*\s+|\n)"
+# A sentence goes on over a single line break. It ends at punctuation (but "v. 2.0" is one version), a web address or
+# a line without letters and digits. "Either version" follows a comma in some notices and a semicolon in others.
+SENTENCE_ENDS = (
+    r"(?:(?<!\bv)[.;:][^\p{L}\p{N}\s]*\s+|https?://\S+|\n[^\p{L}\p{N}\n]*\n|,[^\p{L}\p{N}]+(?=either\s+version\s))"
+)
 OPENING = (
     r"^(?:(?:this|the) (?:work|software|project|program|code|file|text|document|library|package|content) )?(?:is |are )?"
     r"(?:also |dual )?(?:licensed|released|distributed|published|available|made available|provided) under (?:the )?(?:terms of )?(?:the )?"
@@ -93,6 +98,20 @@ def _known() -> Column:
     return F.create_map(*[F.lit(x) for pair in pairs for x in pair])
 
 
+def _identified(sentence: Column) -> Column:
+    """The known sentences in a piece of text: the whole, all after a heading in the first line, or single lines."""
+
+    def known(s: Column) -> Column:
+        return _known()[normalise(s)]
+
+    heading, rest = F.substring_index(sentence, "\n", 1), F.regexp_replace(sentence, r"^[^\n]*\n", "")
+    return (
+        F.when(~F.contains(sentence, F.lit("\n")) | known(sentence).isNotNull(), F.array(known(sentence)))
+        .when(known(rest).isNotNull(), F.array(known(heading), known(rest)))
+        .otherwise(F.transform(F.split(sentence, "\n"), known))
+    )
+
+
 def _matches(sequence: Column, sentences: tuple[str, ...]) -> Column:
     return sequence.rlike(r"(?:[^ ]+ )*?".join(f" {re.escape(s)} " if i == 0 else f"{re.escape(s)} " for i, s in enumerate(sentences)))
 
@@ -104,7 +123,7 @@ def add_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     are kept; input columns with these names give way.
     """
     whole = F.coalesce(column(text), F.lit(""))
-    found = F.transform(F.split(whole, SENTENCE_ENDS), lambda s: _known()[normalise(s)])
+    found = F.flatten(F.transform(F.split(whole, SENTENCE_ENDS), _identified))
     none = F.array().cast("array<string>")
     rows = docs.select(
         *other_columns(docs, ["licence_sentences", "licences"]),

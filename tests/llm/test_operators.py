@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -64,8 +65,8 @@ def test_next_document_crosses_partitions(spark):
     texts = {i: f"{'word ' * i}{i}" for i in range(40)}
     rows = sampling.compare_with_next(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert len(rows) == 40
-    import hashlib
     assert any(r.near_next * 64 % 1 for r in rows) and all(r.near_next * 128 % 1 == 0 for r in rows)
+    import hashlib
 
     for r in rows:
         text, after = texts[r.doc_id], texts[(r.doc_id - 1) % 40]
@@ -123,6 +124,41 @@ def test_licences_in_order(spark):
     assert found == {1: ["MIT"], 2: [], 3: ["CC-BY-NC-4.0"], 4: [], 5: ["BSD-3-Clause"], 6: []}
 
 
+PUBLISHED = {
+    "MIT": """Copyright (c) 2020 Somebody
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.""",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+}
+
+
+def test_published_licences_however_wrapped(spark):
+    def wrapped(text, mark=""):
+        return "\n".join(mark + line for paragraph in text.split("\n") for line in textwrap.wrap(paragraph, 72) or [""])
+
+    forms = {"as published": str, "wrapped": wrapped, "comment": lambda t: wrapped(t, " * "), "one line": lambda t: " ".join(t.partition("Somebody\n")[2].split() or t.split())}
+    rows = [(name, form, change(text)) for name, text in PUBLISHED.items() for form, change in forms.items()]
+    rows.append(("MIT", "line among others", "A heading\nReleased under the MIT License\nmore text"))
+    found = licences.add_licences(spark.createDataFrame(rows, "name string, form string, text string")).collect()
+    assert [(r.name, r.form, r.licences) for r in found if r.licences != [r.name]] == []
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>One  <b>two</b>\nthree.<p>So."
