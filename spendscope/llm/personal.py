@@ -39,7 +39,13 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 ANY_DIGIT = re.compile(r"[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
-NAME = re.compile(r"(?<!\w)[A-Z][a-zà-ÿ]+ [A-Z][a-zà-ÿ]+(?!\w)")
+# Latin letters with all their accents, also where an accent is a character of its own.
+LATIN = [chr(c) for c in (*range(0x250), *range(0x1E00, 0x1F00))]
+UPPER, LOWER = "".join(filter(str.isupper, LATIN)), "".join(filter(str.islower, LATIN)) + "\u0300-\u036f"
+TITLE = r"(?:Mrs?|Ms|Dr|Prof|Herrn?|Frau|Mme|Monsieur|Madame|Señora?|Sra?)"
+NAME_WORD = rf"(?!{TITLE}(?!\w))(?:[{UPPER}]['’])?[{UPPER}][{LOWER}]++(?:['’-]?[{UPPER}][{LOWER}]++)*+(?!\w)"
+# A whole run of capitalised words. A title before it is no part of the name (the group), but one word is enough then.
+NAME = re.compile(rf"(?=[{UPPER}])(?<!\w)(?:(?:{TITLE} )++({NAME_WORD}(?: {NAME_WORD})*+)|{NAME_WORD}(?: {NAME_WORD})++)")
 ACCOUNT = re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 NUMBER = re.compile(r"(?<!\w)[0-9]{3}[0-9 -]{4,20}[0-9](?!\w)")
 CREDENTIAL = re.compile(r"(?<![\w+/-])(?=[\w+/-]{0,60}[0-9])[A-Za-z0-9_+/-]{20,}(?![\w+/-])")
@@ -106,7 +112,7 @@ def _valid_account(text: str) -> bool:
 def _votes(kind: str, found: str) -> tuple[bool, bool]:
     """What the format and the word list say of a candidate."""
     if kind == "name":
-        return len(found) <= 40, any(w in GIVEN_NAMES for w in found.split())
+        return len(found) <= 40, any(w in GIVEN_NAMES for w in found.replace("-", " ").split())
     if kind == "account":
         return _valid_account(found), False
     if kind == "number":
@@ -123,12 +129,12 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, tuple[int,
     for kind, pattern in patterns:
         at = 0
         for m in pattern.finditer(text):
-            start, end = m.span()
+            start, end = m.span(m.lastindex or 0)
             while at < len(covered) and covered[at][1] <= start:
                 at += 1
             if at < len(covered) and covered[at][0] < end:
                 continue
-            shape, listed = _votes(kind, m[0])
+            shape, listed = _votes(kind, text[start:end])
             near = CONTEXT[kind].search(text[max(0, start - CONTEXT_CHARS) : start]) is not None
             yield (start, KINDS.index(kind), end), (MORE_KINDS.index(kind), int(shape), int(listed), int(near))
 

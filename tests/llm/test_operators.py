@@ -113,6 +113,14 @@ def test_personal_data_spans_and_redaction(spark, odd):
     assert all(r.spans == [] for r in personal.add_spans(odd, model).collect())
 
 
+def test_names_are_whole_runs_without_titles():
+    # Invented people.
+    text = "Dear Dr Maria Lopez, Juan Carlos Garcia and Élodie Martin met Ángel Ruiz, Jean-Pierre O'Neil and Frau Müller."
+    found = {text[s:e]: pattern for (s, _, e), pattern in personal.candidates(text, [])}
+    assert list(found) == ["Maria Lopez", "Juan Carlos Garcia", "Élodie Martin", "Ángel Ruiz", "Jean-Pierre O'Neil", "Müller"]
+    assert [name for name, pattern in found.items() if pattern[3]] == ["Maria Lopez", "Müller"]
+
+
 def test_licences_in_order(spark):
     docs = spark.createDataFrame(
         [(1, "Intro.\nReleased under the MIT License.\nText"), (2, None), (3, "LICENSED!! UNDER!! CC BY-NC 4.0."), (4, "Our license is a secret."),
