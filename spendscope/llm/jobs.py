@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import bpe, language, lattice, licences, neighbours, packing, pages, personal, sampling, simhash
+from spendscope.llm import bpe, language, lattice, licences, mixing, neighbours, packing, pages, personal, sampling, simhash
 from spendscope.llm.frames import read_table, stored
 
 
@@ -109,3 +109,11 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document names or quotes, and the licence sentences it holds in their order."""
     rows = licences.add_licences(read_table(spark, folder, "documents").select("doc_id", "text"))
     return rows.select("doc_id", F.array_join("licences", ",").alias("licences"), F.array_join("licence_sentences", ",").alias("sentences"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that each document gives to a mix in which the sources weigh 5, 2 and 1 in turn."""
+    rows = mixing.mix_by_weight(read_table(spark, folder, "documents"))
+    return rows.select(
+        "doc_id", "size", F.col("group_size").alias("source_size"), "target", (F.col("size") * F.col("copies")).alias("taken"), F.col("group").alias("source"), "rate"
+    )
