@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm import bpe, language, lattice, licences, mixing, neighbours, packing, pages, personal, sampling, simhash
+from spendscope.llm import alignment, bpe, language, lattice, licences, mixing, neighbours, packing, pages, personal, sampling, simhash
 from spendscope.llm.frames import read_table, stored
 
 
@@ -117,3 +117,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(
         "doc_id", "size", F.col("group_size").alias("source_size"), "target", (F.col("size") * F.col("copies")).alias("taken"), F.col("group").alias("source"), "rate"
     )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual its links are in the whole table."""
+    paths = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
+    aligned = alignment.align(read_table(spark, folder, "documents"), *paths)
+    rows = alignment.score_links(aligned, alignment.read_vocabularies(*paths))
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
