@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,3 +47,10 @@ def stored(df: DataFrame) -> DataFrame:
     path = os.path.join(ensure_checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def attach(rows: DataFrame, facts: DataFrame, names: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` with the other columns of ``facts``, joined on ``names``; NULL equals NULL."""
+    other = facts.withColumnsRenamed({n: f"_{n}_of_facts" for n in names})
+    same = reduce(Column.__and__, [F.col(n).eqNullSafe(F.col(f"_{n}_of_facts")) for n in names])
+    return rows.join(other, same, how).drop(*[f"_{n}_of_facts" for n in names])

@@ -17,12 +17,11 @@ very long documents still leave open is closed by rounding some others the other
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.llm.frames import column, stored
+from spendscope.llm.frames import attach, column, stored
 from spendscope.operators.ranking import ordered_positions
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,13 +37,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _attach(rows: DataFrame, facts: DataFrame, names: list[str], how: str = "inner") -> DataFrame:
-    """``rows`` with the other columns of ``facts``, joined on ``names``; NULL equals NULL."""
-    other = facts.withColumnsRenamed({n: f"_{n}_of_facts" for n in names})
-    same = reduce(Column.__and__, [F.col(n).eqNullSafe(F.col(f"_{n}_of_facts")) for n in names])
-    return rows.join(other, same, how).drop(*[f"_{n}_of_facts" for n in names])
-
-
 def weighted_targets(sizes: DataFrame, group: str, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0) -> DataFrame:
     """Share all tokens among the groups by weight: ``group``, ``group_size`` and ``target``.
 
@@ -89,14 +81,14 @@ def document_rates(sizes: DataFrame, targets: dict[str, DataFrame], most: float
                 F.sum(F.when(rate < most, F.col("_tokens") * rate)).alias("_slope"),
                 F.max("_tilt").alias("_top"),
             )
-            now = _attach(now, targets[name].select(name, "target"), [name], "left")
+            now = attach(now, targets[name].select(name, "target"), [name], "left")
             miss = F.log(F.try_divide("target", "_now"))
             # Newton's step for log(tokens taken) = log(target). Where every rate is at its limit
             # the slope is zero, so the tilts first come back to the limit.
             step = F.coalesce(miss * F.try_divide("_now", "_slope"), F.when(miss < 0, miss + math.log(most) - F.col("_top")), F.lit(0.0))
             steps = stored(now.select(name, miss.alias("_miss"), F.when(F.coalesce("target", F.lit(0.0)) > 0, step).otherwise(-math.inf).alias("_step")))
             misses.append(steps.agg(F.max(F.abs("_miss"))).first()[0] or 0.0)
-            moved = _attach(cells, steps, [name])
+            moved = attach(cells, steps, [name])
             cells = stored(moved.select(*names, "_tokens", (F.col("_tilt") + F.col("_step")).alias("_tilt")))
         worst = max(misses)
     return cells.select(*names, "_tokens", F.round(F.least(F.exp("_tilt"), F.lit(most)), 12).alias("rate"))
@@ -115,7 +107,7 @@ def add_copies(sizes: DataFrame, targets: dict[str, DataFrame], doc_id: str = "d
     order = [*[F.col(n).asc_nulls_last() for n in names], F.col("size"), F.col(doc_id)]
     lined = ordered_positions(sizes, order, out="_position")
     begins = lined.groupBy(*names).agg((F.min("_position") - 1).alias("_begin"))
-    lined = _attach(lined, _attach(rates, begins, names), names).withColumn("_place", F.col("_position") - F.col("_begin"))
+    lined = attach(lined, attach(rates, begins, names), names).withColumn("_place", F.col("_position") - F.col("_begin"))
 
     def copies(start: Column) -> Column:
         return (F.floor(F.col("_place") * F.col("rate") + start) - F.floor((F.col("_place") - 1) * F.col("rate") + start)).cast("long")
@@ -128,7 +120,7 @@ def add_copies(sizes: DataFrame, targets: dict[str, DataFrame], doc_id: str = "d
     gaps = [F.round(F.col("_wanted") - F.col(f"_taken{k}")).cast("long") for k in range(STARTS)]
     best = F.array_min(F.array(*[F.struct(F.abs(gap).alias("off"), F.lit(k / STARTS).alias("start"), gap.alias("gap")) for k, gap in enumerate(gaps)]))
     starts = tried.select(*names, best["start"].alias("_start"), best["gap"].alias("_missing"))
-    near = _attach(lined, starts, names).withColumn("copies", copies(F.col("_start")))
+    near = attach(lined, starts, names).withColumn("copies", copies(F.col("_start")))
     turned = _turned(near.where("size > 0 and copies <> rate"), names)
     fixed = near.join(turned, "_position", "left").withColumn("copies", F.col("copies") + F.coalesce("_turn", F.lit(0)))
     return fixed.select(*sizes.columns, "rate", "copies")
@@ -182,4 +174,4 @@ def mix_by_weight(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most:
     sizes = stored(docs.select(column(doc_id).alias("doc_id"), column(group).alias("group"), word_count(column(text)).alias("size")))
     targets = weighted_targets(sizes, "group", weights, most)
     mixed = add_copies(sizes, {"group": targets}, most=most)
-    return _attach(mixed, targets, ["group"]).select("doc_id", "group", "size", "group_size", "target", "rate", "copies")
+    return attach(mixed, targets, ["group"]).select("doc_id", "group", "size", "group_size", "target", "rate", "copies")
