@@ -115,8 +115,12 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.mean(a == b))
 
 
+def to_bytes(values: np.ndarray) -> bytes:
+    return values.astype(">u2").tobytes()
+
+
 def to_hex(values: np.ndarray) -> str:
-    return values.astype(">u2").tobytes().hex()
+    return to_bytes(values).hex()
 
 
 def add_sample(docs: DataFrame, slots: int = 128, text: str = "text", out: str = "fingerprint") -> DataFrame:
@@ -135,7 +139,7 @@ def add_sample(docs: DataFrame, slots: int = 128, text: str = "text", out: str =
 
 
 PAIR_SCHEMA = (
-    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
+    "doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary,"
     " near_edited double, near_next double, part int, edge string, text string"
 )
 
@@ -194,7 +198,8 @@ def compare_with_next(docs: DataFrame, slots: int = 128, doc_id: str = "doc_id",
             yield _pairs([(*_pair((doc, a), (None, b), slots), None, None, None) for doc, a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True)])
 
     whole = result.where("edge is null").unionByName(ends.mapInArrow(finished, PAIR_SCHEMA))
-    return whole.drop("part", "edge", "text")
+    shown = {c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")}
+    return whole.drop("part", "edge", "text").withColumns(shown)
 
 
 def _pair(here: tuple[int | None, str], following: tuple[int | None, str], slots: int) -> tuple:
@@ -202,7 +207,7 @@ def _pair(here: tuple[int | None, str], following: tuple[int | None, str], slots
     keep = len(text) - len(text) // 3
     edited = text[:keep] + following[1][: len(text) - keep]
     own, other, after = (_last_fingerprint(slots, t) for t in (text, edited, following[1]))
-    return doc, len(text), _sha256(edited), to_hex(own), to_hex(other), likeness(own, other), likeness(own, after)
+    return doc, len(text), _sha256(edited), to_bytes(own), to_bytes(other), likeness(own, other), likeness(own, after)
 
 
 @lru_cache(maxsize=4)
@@ -217,5 +222,5 @@ def _sha256(text: str) -> str:
 
 def _pairs(rows: list[tuple]) -> pa.RecordBatch:
     names = [field.split()[0] for field in PAIR_SCHEMA.split(",")]
-    types = [pa.int64()] * 2 + [pa.string()] * 3 + [pa.float64()] * 2 + [pa.int32()] + [pa.string()] * 2
+    types = [pa.int64()] * 2 + [pa.string()] + [pa.binary()] * 2 + [pa.float64()] * 2 + [pa.int32()] + [pa.string()] * 2
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
