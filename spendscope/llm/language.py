@@ -44,6 +44,12 @@ class LanguageModel:
     longest: int
 
 
+def _words(text: str) -> list[str]:
+    """The runs of letters; number signs such as ``½`` are not letters."""
+    found = LETTERS.findall(text)
+    return found if all(map(str.isalpha, found)) else "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
 def _blocks(text: str) -> Iterator[list[str]]:
     """The runs between spaces, a bounded part of the text at a time."""
     begin = 0
@@ -61,7 +67,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clean: Counter = Counter()
         for lang, runs in counts.items():
             for run, n in runs.items():
-                for word in LETTERS.findall(run.lower()):
+                for word in _words(run.lower()):
                     clean[lang, word] += n
         counts.clear()
         langs, words = zip(*clean, strict=True) if clean else ((), ())
@@ -153,7 +159,7 @@ class _Scores(dict):
         return np.zeros(len(model.languages))
 
     def __missing__(self, run: str) -> int:
-        words = [run] if run.isalpha() else LETTERS.findall(run)
+        words = [run] if run.isalpha() else _words(run)
         if not words:
             row = 0
         else:
@@ -208,4 +214,5 @@ def add_language(docs: DataFrame, model: LanguageModel, text: str = "text", name
             langs, values = zip(*(predict(known, t.as_py()) for t in texts), strict=True) if len(texts) else ((), ())
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(values, pa.float64())], list(names))
 
-    return add_struct(docs, predicted(column(text)), list(names))
+    # Marked so that Spark doesn't run it again for a filter on its result.
+    return add_struct(docs, predicted.asNondeterministic()(column(text)), list(names))
