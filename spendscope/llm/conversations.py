@@ -265,7 +265,8 @@ def repair(conversations: DataFrame) -> DataFrame:
 
     edits = lined.mapInArrow(edited, REPAIR_COLUMNS + ", edits string")
     texts = turns.groupBy("key").agg(F.max("text").alias("text"))
-    stays = F.when(F.col("edits").rlike("[KR]"), F.col("key"))
+    # Rows without a text to look up are spread by their position, which matches no key.
+    stays = F.when(F.col("edits").rlike("[KR]"), F.col("key")).otherwise(F.col("position").cast("string"))
     return edits.withColumn("_stays", stays).join(texts.withColumnRenamed("key", "_stays"), "_stays", "left").drop("_stays", "key", "symbol")
 
 
