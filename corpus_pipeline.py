@@ -17,16 +17,22 @@ from spendscope.llm import bpe, jobs, language, packing, personal, simhash
 from spendscope.llm.frames import read_table
 from spendscope.session import ensure_checkpoint_dir
 
-# Documents whose language is less certain than this are rejected.
-LEAST_CERTAINTY = 0.5
+# Documents whose language is less certain than this are rejected, if they have enough words to judge by.
+LEAST_CERTAINTY, ENOUGH_WORDS = 0.5, 10
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Rejects documents without letters or without a clear language; fills in missing language labels."""
-    names = ("_predicted", "_certainty")
+    """Rejects documents without letters or without a clear language; fills in missing language labels.
+
+    Short texts stay: a few rare words can't settle a language. Repeated rows stay, an
+    empty table stays empty. Without any label nothing can be learnt and nothing is kept.
+    """
+    names = tuple(f"_{uuid.uuid4().hex}" for _ in range(2))  # no column of the input has these names
+    predicted, certainty = map(F.col, names)
     judged = language.add_language(docs, language.train(docs), names=names)
-    kept = judged.where((F.col("_predicted") != language.UNKNOWN) & (F.col("_certainty") >= LEAST_CERTAINTY))
-    return kept.withColumn("lang", F.coalesce("lang", "_predicted")).select(*docs.columns)
+    clear = (certainty >= LEAST_CERTAINTY) | (F.regexp_count("text", F.lit(r"\S+")) < ENOUGH_WORDS)
+    kept = judged.where((predicted != language.UNKNOWN) & clear)
+    return kept.withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
