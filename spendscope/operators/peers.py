@@ -6,8 +6,8 @@ not be computed *in* one task per group. Statistics are per-group aggregates
 broadcast whose size is fixed by the number of groups. Percentiles need each
 row's rank inside its group: those come from exact global positions
 (``ordered_positions``, range-partitioned and balanced), reduced to one row per
-distinct (group, value) and joined back on that pair, where adaptive execution
-splits a hot value's partition if one value dominates.
+distinct (group, value) and joined back to narrow rows on that pair, where adaptive
+execution splits a hot value's partition if one value dominates.
 """
 
 from __future__ import annotations
@@ -63,20 +63,16 @@ def overall_ratios(df: DataFrame) -> DataFrame:
     )
 
 
-def average_rank_table(df: DataFrame, metrics: tuple = PERCENTILE_METRICS, group: str = GROUP, key: tuple = ROW_KEY) -> DataFrame:
-    """Per metric and distinct (group, value): average ascending rank / non-NULL count in the group.
+def ranked_values(df: DataFrame, metrics: tuple = PERCENTILE_METRICS, group: str = GROUP, key: tuple = ROW_KEY) -> DataFrame:
+    """Per metric and row with a value: average ascending rank / non-NULL count in the group, as ``_percentile``.
 
     The metrics are stacked into one narrow table so a single ordering pass
     positions all of them. Tied values share the mean of their positions.
     Positions are global over (metric, group, value, key), so a group's
     positions are contiguous and its first position gives the offset.
     """
-    stacked = None
-    for m in metrics:
-        part = df.where(F.col(m).isNotNull()).select(
-            F.lit(m).alias("_metric"), group, F.col(m).cast("double").alias("_value"), *key
-        )
-        stacked = part if stacked is None else stacked.unionByName(part)
+    entries = F.array(*[F.struct(F.lit(m).alias("_metric"), F.col(m).cast("double").alias("_value")) for m in metrics])
+    stacked = df.select(group, *key, F.inline(entries)).where(F.col("_value").isNotNull())
     order = [F.col("_metric").asc(), F.col(group).asc(), F.col("_value").asc(), *[F.col(k).asc() for k in key]]
     positioned = ordered_positions(stacked, order, out="_pos")
     per_value = positioned.groupBy("_metric", group, "_value").agg(
@@ -85,21 +81,21 @@ def average_rank_table(df: DataFrame, metrics: tuple = PERCENTILE_METRICS, group
     # One row per metric and group: at most metrics x eight rows.
     per_group = positioned.groupBy("_metric", group).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     average_rank = F.col("_first") - F.col("_start") + (F.col("_ties") + 1) / 2
-    return per_value.join(F.broadcast(per_group), ["_metric", group]).select(
+    shares = per_value.join(F.broadcast(per_group), ["_metric", group]).select(
         "_metric", group, "_value", F.try_divide(average_rank, F.col("_n")).alias("_percentile")
     )
+    return positioned.select("_metric", group, "_value", *key).join(shares, ["_metric", group, "_value"])
 
 
 def peer_percentiles(df: DataFrame, metrics: tuple = PERCENTILE_METRICS) -> DataFrame:
-    """Add ``<metric>_peer_percentile`` for each metric; NULL values stay NULL."""
-    ranks = average_rank_table(df, metrics)
-    out = df
-    for metric in metrics:
-        table = ranks.where(F.col("_metric") == metric).select(
-            GROUP, F.col("_value").alias(metric), F.col("_percentile").alias(PERCENTILE_COLUMNS[metric])
-        )
-        out = out.join(table, [GROUP, metric], "left")
-    return out.select(*df.columns, *[PERCENTILE_COLUMNS[m] for m in metrics])
+    """Add ``<metric>_peer_percentile`` for each metric; NULL values stay NULL.
+
+    Ranks are worked out on narrow rows and turned into one row per key, so the
+    wide table is joined once, whatever the number of metrics.
+    """
+    shares = [F.max(F.when(F.col("_metric") == m, F.col("_percentile"))).alias(PERCENTILE_COLUMNS[m]) for m in metrics]
+    by_row = ranked_values(df, metrics).groupBy(*ROW_KEY).agg(*shares)
+    return df.join(by_row, list(ROW_KEY), "left").select(*df.columns, *[PERCENTILE_COLUMNS[m] for m in metrics])
 
 
 def group_statistics(df: DataFrame, metrics: tuple = ZSCORE_METRICS, group: str = GROUP) -> DataFrame:

@@ -47,11 +47,15 @@ def review_order() -> list[Column]:
     ]
 
 
-def review_rank(scored: DataFrame) -> DataFrame:
-    """Add ``review_rank``: position by priority, flag count and total spend, all descending; ties in input order."""
-    # Stored first: ranks and shown values then come from the same computation.
-    ensure_checkpoint_dir(scored.sparkSession)
-    scored = scored.checkpoint()
+def review_rank(scored: DataFrame, stored: bool = False) -> DataFrame:
+    """Add ``review_rank``: position by priority, flag count and total spend, all descending; ties in input order.
+
+    Ranks and shown values have to come from the same computation, so rows are
+    checkpointed first, unless ``stored`` says that they are read from storage.
+    """
+    if not stored:
+        ensure_checkpoint_dir(scored.sparkSession)
+        scored = scored.checkpoint()
     narrow = scored.select(*ROW_KEY, "source_url", "risk_priority_rank", "risk_flag_count", "total_spend")
     ranks = ordered_positions(narrow, review_order(), out="review_rank").select(*ROW_KEY, "review_rank")
     return scored.join(ranks, list(ROW_KEY))

@@ -154,8 +154,11 @@ def clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
-    """Answered from the ledger's columns alone: records are not read into it."""
-    return quality.check_required(clean.clean_ledger(ingest.ingest_returns(read_inputs(spark, folder))))
+    """Answered from the column names that the headers of the landed files lead to: no record is read."""
+    inputs = read_inputs(spark, folder)
+    chosen = landings.latest_landing(links.discover_links(inputs.pages), inputs.landings).select("file_id")
+    headed = landings.landing_headers(inputs.landings.join(chosen, "file_id", "left_semi")).where("header is not null")
+    return quality.check_required(clean.clean_ledger(ingest.columns_only(headed)))
 
 
 def check_missing(spark: SparkSession, folder: str) -> DataFrame:

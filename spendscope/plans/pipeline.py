@@ -1,11 +1,11 @@
 """The whole review run, and the composed stages that queries read.
 
 Stage order: ingest -> clean -> validate -> engineer features -> score ->
-rank -> review. In a publishing run every table is first materialised as
-Parquet in a staging folder the run creates (this also cuts lineage: later
-stages read the stored ledger and scores instead of recomputing ingestion),
-and only when all stages have succeeded are the CSV tables published, so a
-failed run leaves the previous versions in place.
+rank -> review. In a publishing run the records, the ledger and the scores are first
+stored as Parquet in a staging folder the run creates (this also cuts lineage: later
+stages read the stored ledger and scores instead of recomputing ingestion). The CSV
+tables appear together once all are written, so a failed run leaves the previous
+versions in place.
 """
 
 from __future__ import annotations
@@ -80,16 +80,17 @@ def audit_run(
     """Run every stage, publish the five tables under ``out_dir`` and return the review rows.
 
     Staging lives in ``out_dir/_staging/<run id>``, made by this run and removed
-    by it once publishing is done.
+    by it once publishing is done. Only what several tables are built from is staged:
+    ingested records, the ledger and its scores, each once.
     """
     spark: SparkSession = inputs.records.sparkSession
     staging = os.path.join(out_dir, "_staging", uuid.uuid4().hex)
     ingested = _stage(ingest_returns(inputs, settings), os.path.join(staging, "ingested"))
     cleaned = _stage(clean_ledger(ingested, settings), os.path.join(staging, "cleaned"))
-    validation = _stage(validation_report(cleaned, settings), os.path.join(staging, "validation"))
-    scored = _stage(scored_rows(cleaned, settings), os.path.join(staging, "scored"))
-    review = _stage(review_dataset(scored), os.path.join(staging, "review"))
-    tables = RunTables(ingested, cleaned, validation, scored, review)
+    unranked = _stage(score_records(engineer_features(cleaned), settings), os.path.join(staging, "scored"))
+    scored = review_rank(unranked, stored=True)
+    review = review_dataset(scored)
+    tables = RunTables(ingested, cleaned, validation_report(cleaned, settings), scored, review)
     publish_outputs(tables.as_dict(), out_dir, csv=csv)
     remove_own_folder(spark, staging)
     return read_outputs(spark, out_dir, "review", schema_of=review)

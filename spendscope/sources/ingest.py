@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendscope.session import ensure_checkpoint_dir, require_exact_names
 from spendscope.settings import DEFAULT_SETTINGS, ReviewSettings
@@ -40,6 +41,15 @@ def header_column_order(readable: DataFrame) -> list[str]:
     return [r["name"] for r in ordered]
 
 
+def columns_only(headed: DataFrame) -> DataFrame:
+    """An ingested table without rows, with the columns that these landings' headers give it."""
+    spark = headed.sparkSession
+    require_exact_names(spark)
+    names = [c for c in header_column_order(headed) if c not in LINEAGE_COLUMNS]
+    fixed = [T.StructField("file_id", T.LongType()), T.StructField("record_no", T.LongType())]
+    return spark.createDataFrame([], T.StructType([*fixed, *[T.StructField(c, T.StringType()) for c in (*LINEAGE_COLUMNS, *names)]]))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate once in the session's checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
