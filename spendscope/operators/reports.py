@@ -41,6 +41,14 @@ PROFILE_METRICS = (
     ("Uncapped spend", "uncapped_spend_total"),
 )
 
+# Column of each profile metric's peer mean.
+PEER_MEAN_COLUMNS = {
+    "total_spend": "peer_mean_total_spend",
+    "overall_utilisation_pct": "peer_mean_overall_utilisation",
+    "travel_spend": "peer_mean_travel_spend",
+    "uncapped_spend_total": "peer_mean_uncapped_spend",
+}
+
 QUEUE_COLUMNS = (
     "review_rank",
     "mp_name",
@@ -108,16 +116,19 @@ def distinct_options(scored: DataFrame, window: DataFrame) -> DataFrame:
     return _positions_of(years, "year").unionByName(_positions_of(names, "mp_name"))
 
 
-def overview_kpis(window: DataFrame) -> DataFrame:
-    """Record, High and Medium counts, total spend (NULL as 0) and mean utilisation (NULL as 0); no row if empty."""
-    kpis = window.agg(
+def kpi_columns() -> list[Column]:
+    return [
         F.count(F.lit(1)).cast("bigint").alias("record_count"),
         F.count_if(F.col("risk_priority") == "High").cast("bigint").alias("high_count"),
         F.count_if(F.col("risk_priority") == "Medium").cast("bigint").alias("medium_count"),
         F.coalesce(F.sum("total_spend"), F.lit(0.0)).alias("total_spend"),
         F.avg(F.coalesce(F.col("overall_utilisation_pct"), F.lit(0.0))).alias("mean_overall_utilisation"),
-    )
-    return kpis.where(F.col("record_count") > 0)
+    ]
+
+
+def overview_kpis(window: DataFrame) -> DataFrame:
+    """Record, High and Medium counts, total spend (NULL as 0) and mean utilisation (NULL as 0); no row if empty."""
+    return window.agg(*kpi_columns()).where(F.col("record_count") > 0)
 
 
 def top_peer_group(window: DataFrame) -> DataFrame:
@@ -126,29 +137,34 @@ def top_peer_group(window: DataFrame) -> DataFrame:
     return means.orderBy(F.col("mean_flag_count").desc(), F.col("peer_group").asc()).limit(1)
 
 
-def spend_histogram(window: DataFrame, bins: int = DEFAULT_SETTINGS.histogram_bins) -> DataFrame:
-    """Counts of total spend in equal bins over [min, max] (max in the top bin), split by priority."""
-    spent = window.where(F.col("total_spend").isNotNull())
-    bounds = spent.agg(F.min("total_spend").alias("_lo"), F.max("total_spend").alias("_hi")).withColumn(
-        "_w", (F.col("_hi") - F.col("_lo")) / bins
-    )
+def histogram_bounds(bins: int) -> list[Column]:
+    lo, hi = F.min("total_spend"), F.max("total_spend")
+    return [lo.alias("_lo"), hi.alias("_hi"), ((hi - lo) / bins).alias("_w")]
+
+
+def histogram_bin(bins: int) -> Column:
     v = F.col("total_spend")
     raw_bin = F.floor(F.try_divide(v - F.col("_lo"), F.col("_w"))) + 1
-    bin_no = (
+    return (
         F.when(F.col("_w") == 0, F.lit(1))
         .when(v == F.col("_hi"), F.lit(bins))
         .otherwise(F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)))
         .cast("int")
     )
-    binned = spent.crossJoin(F.broadcast(bounds)).withColumn("bin", bin_no)
+
+
+def histogram_columns() -> list[Column]:
+    low, high = (F.col("_lo") + n * F.col("_w") for n in (F.col("bin") - 1, F.col("bin")))
+    return [F.col("bin"), low.alias("bin_low"), high.alias("bin_high"), F.col("risk_priority"), F.col("record_count")]
+
+
+def spend_histogram(window: DataFrame, bins: int = DEFAULT_SETTINGS.histogram_bins) -> DataFrame:
+    """Counts of total spend in equal bins over [min, max] (max in the top bin), split by priority."""
+    spent = window.where(F.col("total_spend").isNotNull())
+    bounds = spent.agg(*histogram_bounds(bins))
+    binned = spent.crossJoin(F.broadcast(bounds)).withColumn("bin", histogram_bin(bins))
     counts = binned.groupBy("bin", "risk_priority", "_lo", "_w").agg(F.count(F.lit(1)).alias("record_count"))
-    return counts.select(
-        "bin",
-        (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("bin_low"),
-        (F.col("_lo") + F.col("bin") * F.col("_w")).alias("bin_high"),
-        "risk_priority",
-        "record_count",
-    )
+    return counts.select(*histogram_columns())
 
 
 def priority_distribution(window: DataFrame) -> DataFrame:
@@ -205,6 +221,11 @@ def entity_profile(window: DataFrame) -> DataFrame:
     year descending (NULL last), then source_url descending (NULL last), then
     record number and file id ascending.
     """
+    return latest_record(window, ["mp_name"])
+
+
+def latest_record(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The profile columns of the latest record of each group of ``keys``, which end in ``mp_name``."""
     key = F.struct(
         F.col("financial_year").isNotNull(),
         F.col("financial_year"),
@@ -213,13 +234,9 @@ def entity_profile(window: DataFrame) -> DataFrame:
         -F.col("record_no"),
         -F.col("file_id"),
     )
-    latest = F.max_by(F.struct(*[F.col(c) for c in PROFILE_COLUMNS if c != "mp_name"]), key)
-    return (
-        window.where(F.col("mp_name").isNotNull())
-        .groupBy("mp_name")
-        .agg(latest.alias("_latest"))
-        .select("mp_name", *[F.col(f"_latest.{c}").alias(c) for c in PROFILE_COLUMNS if c != "mp_name"])
-    )
+    shown = [c for c in PROFILE_COLUMNS if c != "mp_name"]
+    latest = F.max_by(F.struct(*shown), key).alias("_latest")
+    return rows.where(F.col("mp_name").isNotNull()).groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in shown])
 
 
 def peer_means(window: DataFrame) -> DataFrame:
@@ -291,13 +308,7 @@ def entity_profiles_all(window: DataFrame) -> DataFrame:
     """Profile, peer rank and size, and the four peer means, one row per distinct name."""
     profiles = entity_profile(window)
     ranks = peer_positions(window)
-    means = peer_means(window).select(
-        "peer_group",
-        F.col("_mean_total_spend").alias("peer_mean_total_spend"),
-        F.col("_mean_overall_utilisation_pct").alias("peer_mean_overall_utilisation"),
-        F.col("_mean_travel_spend").alias("peer_mean_travel_spend"),
-        F.col("_mean_uncapped_spend_total").alias("peer_mean_uncapped_spend"),
-    )
+    means = peer_means(window).select("peer_group", *[F.col(f"_mean_{c}").alias(name) for c, name in PEER_MEAN_COLUMNS.items()])
     return (
         profiles.join(ranks, ["peer_group", "mp_name"], "left")
         .join(F.broadcast(means), "peer_group", "left")
@@ -305,10 +316,7 @@ def entity_profiles_all(window: DataFrame) -> DataFrame:
             *PROFILE_COLUMNS,
             "peer_rank",
             "peer_count",
-            "peer_mean_total_spend",
-            "peer_mean_overall_utilisation",
-            "peer_mean_travel_spend",
-            "peer_mean_uncapped_spend",
+            *PEER_MEAN_COLUMNS.values(),
         )
     )
 
@@ -336,18 +344,22 @@ def _any(columns: list[str], predicate) -> Column:
     return out
 
 
-def qa_exceptions(validation: DataFrame, window: DataFrame, settings: ReviewSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Review checks (all years), and window rows missing critical fields, with negatives, or out of range."""
-    cols = set(window.columns)
-    critical = [c for c in CRITICAL_FIELDS if c in cols]
-    negative = [c for c in NEGATIVE_FIELDS if c in cols]
-    ranged = [c for c in [f"{k}_utilisation_pct" for k in CAPPED_CATEGORIES] + ["overall_utilisation_pct"] if c in cols]
+def exception_counts(columns: list[str], settings: ReviewSettings = DEFAULT_SETTINGS) -> list[Column]:
+    """Aggregates over rows that miss critical fields, hold negatives, or lie out of range (``_out_of_range``)."""
+    critical = [c for c in CRITICAL_FIELDS if c in columns]
+    negative = [c for c in NEGATIVE_FIELDS if c in columns]
+    ranged = [c for c in [f"{k}_utilisation_pct" for k in CAPPED_CATEGORIES] + ["overall_utilisation_pct"] if c in columns]
     lo, hi = settings.utilisation_low_pct, settings.utilisation_high_pct
-    counts = window.agg(
+    return [
         F.count_if(_any(critical, lambda c: c.isNull())).cast("bigint").alias("missing_critical"),
         F.count_if(_any(negative, lambda c: c < 0)).cast("bigint").alias("negative_records"),
         F.count_if(_any(ranged, lambda c: (c < lo) | (c > hi))).cast("bigint").alias("_out_of_range"),
-    )
+    ]
+
+
+def qa_exceptions(validation: DataFrame, window: DataFrame, settings: ReviewSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Review checks (all years), and window rows missing critical fields, with negatives, or out of range."""
+    counts = window.agg(*exception_counts(window.columns, settings))
     reviews = validation.agg(F.count_if(F.col("status") == "review").cast("bigint").alias("review_checks"))
     duplicates = duplicate_count(window).select(F.col("issue_count").alias("_dups"))
     return (

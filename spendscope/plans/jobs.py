@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from spendscope.operators import checks, clean, members, peers, quality, reports, review, rules
 from spendscope.operators.approx import approx_peer_percentiles as approx_percentiles
-from spendscope.plans import pipeline, storage
-from spendscope.plans.pack import year_review_pack as build_year_pack
+from spendscope.plans import pack, pipeline, storage
 from spendscope.session import ensure_checkpoint_dir
 from spendscope.settings import MONEY_COLUMNS, REMAINING_COLUMNS
 from spendscope.sources import ingest, landings, links
@@ -354,7 +353,14 @@ def qa_exceptions(spark: SparkSession, folder: str, year: str = "ALL") -> DataFr
 def year_review_pack(spark: SparkSession, folder: str, year: str | None = None) -> DataFrame:
     """Every review-page report for one year (the latest year when none is given), one row per report row."""
     ledger = clean_ledger(spark, folder)
-    return build_year_pack(ingest.checkpointed(pipeline.scored_rows(ledger)), quality.validation_report(ledger), year).rows()
+    return pack.year_review_pack(ingest.checkpointed(pipeline.scored_rows(ledger)), quality.validation_report(ledger), year).rows()
+
+
+def publish_review_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report of the review pages for all years and each year, stored under the checkpoint folder; one row per window."""
+    ledger = clean_ledger(spark, folder)
+    scored_rows, validation = ingest.checkpointed(pipeline.scored_rows(ledger)), ingest.checkpointed(quality.validation_report(ledger))
+    return pack.publish_review_pages(scored_rows, validation, work_folder(spark, "review-pages"))
 
 
 # Members and publishers ---------------------------------------------------------

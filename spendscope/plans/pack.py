@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.operators import reports
+from spendscope.operators import reports, windows
+from spendscope.plans.storage import publish_outputs, read_outputs
 
 
 @dataclass(frozen=True)
@@ -60,3 +61,16 @@ def year_review_pack(scored: DataFrame, validation: DataFrame, year: str | None
         "peer_table": reports.peer_table(window),
     }
     return YearReviewPack(chosen, built)
+
+
+def publish_review_pages(scored: DataFrame, validation: DataFrame, out_dir: str) -> DataFrame:
+    """Store every page report for all years and each single year, and return one summary row per window.
+
+    The reports are tables of ``out_dir`` with the column ``year_window``, which readers filter
+    on (``storage.read_outputs``). They appear together and take the place of an earlier run's.
+    """
+    spark = scored.sparkSession
+    publish_outputs(windows.page_reports(scored, validation), out_dir, csv=False)
+    kpis, top, exceptions = (read_outputs(spark, out_dir, name) for name in ("overview_kpis", "top_peer_group", "qa_exceptions"))
+    rows = kpis.join(top, windows.WINDOW, "left").join(exceptions, windows.WINDOW, "left")
+    return rows.select(*kpis.columns, F.col("peer_group").alias("top_peer_group"), "missing_critical", "negative_records", "logic_records")
