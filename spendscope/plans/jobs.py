@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.operators import checks, clean, members, peers, quality, reports, review, rules
+from spendscope.operators import checks, clean, members, peers, quality, reports, restatements, review, rules
 from spendscope.operators.approx import approx_peer_percentiles as approx_percentiles
 from spendscope.plans import pack, pipeline, storage
 from spendscope.session import ensure_checkpoint_dir
@@ -63,6 +63,12 @@ def file_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return landings.file_load_report(links.discover_links(inputs.pages), inputs.landings, inputs.records)
 
 
+def restated_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """What each re-published file changed against its previous readable version."""
+    inputs = read_inputs(spark, folder)
+    return restatements.restated_amounts(links.discover_links(inputs.pages), inputs.landings, inputs.records)
+
+
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.union_by_name(read_inputs(spark, folder))
 
