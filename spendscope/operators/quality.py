@@ -10,6 +10,9 @@ advisory: nothing downstream reads its status.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,44 +75,62 @@ def _utilisation_out_of_range(c: str, settings: ReviewSettings) -> Column:
     )
 
 
-def check_counts(ledger: DataFrame, settings: ReviewSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One long table of (check_type, check_name, column_name, issue_count, rows) from one scan."""
+class Check(NamedTuple):
+    """One count of the report over ledger rows, and the text shown with it."""
+
+    check_type: str
+    check_name: str
+    column_name: str
+    count: Column
+    details: str
+
+
+def ledger_checks(ledger: DataFrame, settings: ReviewSettings = DEFAULT_SETTINGS) -> list[Check]:
+    """The missing-value, negative and range checks for the columns of this ledger, in report order."""
     kinds = dict(ledger.dtypes)
-    entries = []
-    for c in missing_columns(ledger):
-        entries.append(("missing_values", f"missing_{c}", c, F.count_if(col(c).isNull()), DETAILS_MISSING))
+    checks = [Check("missing_values", f"missing_{c}", c, F.count_if(col(c).isNull()), DETAILS_MISSING) for c in missing_columns(ledger)]
     for c in negative_columns(ledger):
-        entries.append(
-            ("negative_values", f"negative_{c}", c, F.count_if(_as_number(c, kinds[c]) < 0), DETAILS_NEGATIVE)
-        )
+        checks.append(Check("negative_values", f"negative_{c}", c, F.count_if(_as_number(c, kinds[c]) < 0), DETAILS_NEGATIVE))
     for c in CAPPED_CATEGORIES:
         if f"{c}_budget" in ledger.columns and f"{c}_spend" in ledger.columns:
-            entries.append(
-                ("range_logic", f"utilisation_bounds_{c}", c, F.count_if(_utilisation_out_of_range(c, settings)), DETAILS_RANGE)
-            )
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [e[3].alias(f"_c{i}") for i, e in enumerate(entries)]
-    wide = ledger.agg(*aggs)
-    rows = F.array(
+            count = F.count_if(_utilisation_out_of_range(c, settings))
+            checks.append(Check("range_logic", f"utilisation_bounds_{c}", c, count, DETAILS_RANGE))
+    return checks
+
+
+def named_counts(checks: list[Check], count_of: Callable[[int, Check], Column]) -> Column:
+    """The checks as an array of structs, with the issue count that ``count_of`` gives."""
+    return F.array(
         *[
             F.struct(
                 F.lit(i).alias("ord"),
-                F.lit(t).alias("check_type"),
-                F.lit(n).alias("check_name"),
-                F.lit(c).alias("column_name"),
-                F.col(f"_c{i}").cast("bigint").alias("issue_count"),
-                F.lit(d).alias("details"),
+                F.lit(c.check_type).alias("check_type"),
+                F.lit(c.check_name).alias("check_name"),
+                F.lit(c.column_name).alias("column_name"),
+                count_of(i, c).cast("bigint").alias("issue_count"),
+                F.lit(c.details).alias("details"),
             )
-            for i, (t, n, c, _, d) in enumerate(entries)
+            for i, c in enumerate(checks)
         ]
     )
-    return wide.select("_rows", F.inline(rows))
+
+
+def check_counts(ledger: DataFrame, settings: ReviewSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """One long table of (check_type, check_name, column_name, issue_count, rows) from one scan."""
+    checks = ledger_checks(ledger, settings)
+    wide = ledger.agg(F.count(F.lit(1)).alias("_rows"), *[c.count.alias(f"_c{i}") for i, c in enumerate(checks)])
+    return wide.select("_rows", F.inline(named_counts(checks, lambda i, _: F.col(f"_c{i}"))))
 
 
 def duplicate_count(ledger: DataFrame, keys: tuple = ("mp_name", "financial_year")) -> DataFrame:
     """One row: ``_rows`` and ``issue_count`` = rows beyond the first per key (NULL keys match each other)."""
     if not all(k in ledger.columns for k in keys):
         return ledger.agg(F.count(F.lit(1)).alias("_rows"), F.lit(0).cast("bigint").alias("issue_count"))
-    groups = ledger.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return repeats_beyond_first(ledger.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+
+
+def repeats_beyond_first(groups: DataFrame) -> DataFrame:
+    """One row for groups of ``n`` rows each: ``_rows`` in all, and as ``issue_count`` those beyond the first."""
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("_rows"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("issue_count"),
@@ -129,7 +150,7 @@ def _finish(df: DataFrame, keep: tuple = ()) -> DataFrame:
     )
 
 
-def _required_rows(ledger: DataFrame) -> DataFrame:
+def required_rows(ledger: DataFrame) -> DataFrame:
     spark = ledger.sparkSession
     rows = []
     for c in REQUIRED_COLUMNS:
@@ -151,7 +172,7 @@ def _required_rows(ledger: DataFrame) -> DataFrame:
 
 def check_required(ledger: DataFrame) -> DataFrame:
     """One row per required column: present (pass) or absent (fail). Decided by the schema alone."""
-    return _required_rows(ledger).drop("_ord")
+    return required_rows(ledger).drop("_ord")
 
 
 def _checks_of(ledger: DataFrame, check_type: str, settings: ReviewSettings) -> DataFrame:
@@ -172,7 +193,11 @@ def check_utilisation(ledger: DataFrame, settings: ReviewSettings = DEFAULT_SETT
 
 
 def check_duplicates(ledger: DataFrame) -> DataFrame:
-    dup = duplicate_count(ledger).select(
+    return duplicate_row(duplicate_count(ledger))
+
+
+def duplicate_row(counted: DataFrame) -> DataFrame:
+    dup = counted.select(
         F.lit("duplicates").alias("check_type"),
         F.lit("duplicate_mp_year_records").alias("check_name"),
         F.lit("mp_name,financial_year").alias("column_name"),
@@ -184,17 +209,21 @@ def check_duplicates(ledger: DataFrame) -> DataFrame:
 
 
 def validation_report(ledger: DataFrame, settings: ReviewSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Required, missing, negative, duplicate and range checks stacked in that order.
+    """Required, missing, negative, duplicate and range checks stacked in that order."""
+    return stacked_report(required_rows(ledger), check_counts(ledger, settings), check_duplicates(ledger))
+
+
+def stacked_report(required: DataFrame, counts: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """The report from the required columns, the table of ``check_counts`` and the row of ``duplicate_row``.
 
     The report has a few dozen rows (a size fixed by the ledger's schema), so the
     final sort that lays out the stacking order is cheap.
     """
     report_cols = ["check_type", "check_name", "column_name", "issue_count", "issue_pct", "status", "details"]
-    counts = check_counts(ledger, settings)
     group = F.when(F.col("check_type") == "missing_values", 1).when(F.col("check_type") == "negative_values", 2).otherwise(4)
     measured = _finish(counts.withColumn("_group", group).withColumn("_ord", F.col("ord")), keep=("_group", "_ord"))
-    required = _required_rows(ledger).withColumn("_group", F.lit(0))
-    duplicates = check_duplicates(ledger).withColumns({"_group": F.lit(3), "_ord": F.lit(0)})
+    required = required.withColumn("_group", F.lit(0))
+    duplicates = duplicates.withColumns({"_group": F.lit(3), "_ord": F.lit(0)})
     stacked = required.select("_group", "_ord", *report_cols)
     for part in (measured, duplicates):
         stacked = stacked.unionByName(part.select("_group", "_ord", *report_cols))

@@ -135,6 +135,22 @@ def publish_outputs(tables: dict, out_dir: str, csv: bool = True) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def read_all_outputs(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+    """The rows of every complete version of a Parquet table: a table that each run adds to."""
+    folders = [os.path.join(out_dir, version, name) for version in _complete_versions(spark, out_dir)]
+    folders = [f for f in folders if path_exists(spark, f)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def superseded_folders(spark: SparkSession, out_dir: str, keep: int = 1) -> list[str]:
+    """Folders of versions older than the newest ``keep``, for the caller to remove.
+
+    Only for folders whose every run publishes all tables: where runs add to a table or
+    leave some tables out, older versions are still read.
+    """
+    return [os.path.join(out_dir, version) for version in _complete_versions(spark, out_dir)[keep:]]
+
+
 DEFAULT_SCHEMAS = {"review": REVIEW_SCHEMA, "validation": VALIDATION_SCHEMA}
 
 
