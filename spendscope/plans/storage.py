@@ -111,10 +111,15 @@ def read_csv_table(spark: SparkSession, folder: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(folder)
 
 
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly in ``folder``; none if it doesn't exist."""
+    jpath, fs = _hadoop_path(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def _complete_versions(spark: SparkSession, out_dir: str) -> list[str]:
     """The complete versions under ``out_dir``, newest first."""
-    marks, fs = _hadoop_path(spark, os.path.join(out_dir, "_complete"))
-    return sorted((s.getPath().getName() for s in fs.listStatus(marks)), reverse=True) if fs.exists(marks) else []
+    return sorted(folder_names(spark, os.path.join(out_dir, "_complete")), reverse=True)
 
 
 def publish_outputs(tables: dict, out_dir: str, csv: bool = True) -> DataFrame:

@@ -56,20 +56,29 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def assemble_records(records: DataFrame, readable: DataFrame, columns: list[str], lineage: bool) -> DataFrame:
-    """Lay out the non-empty records of ``readable`` landings under ``columns``."""
+def column_positions(readable: DataFrame, columns: list[str]) -> DataFrame:
+    """Where each output column lies in each landing's own header (``positions``, 0 where it lacks it)."""
     targets = F.array(*[F.lit(c) for c in columns]) if columns else F.array().cast("array<string>")
-    positions = readable.select(
+    return readable.select(
         "file_id",
         "source_url",
         "source_file",
         F.transform(targets, lambda c: F.array_position(F.col("header"), c)).alias("positions"),
     )
+
+
+def assemble_records(records: DataFrame, readable: DataFrame, columns: list[str], lineage: bool) -> DataFrame:
+    """Lay out the non-empty records of ``readable`` landings under ``columns``."""
+    positions = column_positions(readable, columns)
     fields = record_fields(records, positions, carry=("source_url", "source_file", "positions"))
     # Values are read for the whole record at once: one array function per
     # record keeps the generated code small whatever the column count, where a
     # scalar reader per output column would outgrow the JVM's method size.
-    rows = fields.withColumn("values", field_values(F.col("fields"))).drop("fields")
+    return lay_out(fields.withColumn("values", field_values(F.col("fields"))).drop("fields"), columns, lineage)
+
+
+def lay_out(rows: DataFrame, columns: list[str], lineage: bool) -> DataFrame:
+    """One column per header name from the ``values`` of each record and the ``positions`` of its file."""
     # One lookup per output column. The parsed values are referenced once per
     # column, outside any lambda, so the optimizer keeps the split in its own
     # projection instead of re-running it inside a per-element function.

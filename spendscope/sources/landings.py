@@ -46,19 +46,28 @@ def latest_landing(links: DataFrame, landings: DataFrame) -> DataFrame:
     )
 
 
+def record_widths(records: DataFrame) -> DataFrame:
+    """Records per file and number of fields: ``n`` in all and ``n_filled`` that are not empty."""
+    return (
+        records.select("file_id", (F.col("record") != "").alias("filled"), F.size(split_fields(F.col("record"))).alias("n_fields"))
+        .groupBy("file_id", "n_fields")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("filled").alias("n_filled"))
+    )
+
+
 def landing_status(landings: DataFrame, records: DataFrame) -> DataFrame:
     """Every landing with ``record_count``, ``bad_records`` and ``reason`` (NULL when readable).
 
     A landing is unreadable when its header is NULL (``empty``) or when a record
     has more fields than the header (``too_many_fields``). Fewer fields is fine.
     """
+    return status_by_width(landings, record_widths(records))
+
+
+def status_by_width(landings: DataFrame, per_width: DataFrame) -> DataFrame:
+    """``landing_status`` from the counts of ``record_widths``, which may come in parts."""
     headed = landing_headers(landings)
     widths = headed.select("file_id", "width")
-    per_width = (
-        records.select("file_id", (F.col("record") != "").alias("filled"), F.size(split_fields(F.col("record"))).alias("n_fields"))
-        .groupBy("file_id", "n_fields")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if("filled").alias("n_filled"))
-    )
     per_file = per_width.join(widths, "file_id").groupBy("file_id").agg(
         F.sum("n").alias("record_count"),
         F.sum("n_filled").alias("filled_count"),
