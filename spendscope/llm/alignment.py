@@ -41,7 +41,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 LONG_SPACE = re.compile(r"\s{5000}")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Distinct pairs of one block of documents, and bytes of text encoded at a time.
-BLOCK_PAIRS, TEXT_BYTES = 2 << 20, 4 << 20
+BLOCK_PAIRS, TEXT_BYTES = 1 << 20, 1 << 20
 # Words that a Python worker remembers, and the longest worth it.
 MEMO_WORDS, MEMO_CHARS = 300_000, 40
 
