@@ -120,7 +120,7 @@ def read_vocabularies(byte_level: str, pieces: str) -> Vocabularies:
         fast, slow, model, bytes_a, bytes_b,
         np.array([len(b) for b in bytes_a]), np.array([len(b) for b in bytes_b]),
         np.array([same.get(b, -1) for b in bytes_a]), written,
-    )
+    )
 
 
 class Aligner:

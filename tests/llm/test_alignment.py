@@ -14,7 +14,7 @@ from spendscope.llm import alignment
 TEXTS = [
     "The cat sat on the mat.", "The cat sat on the mat.", None, "", " ", "  two  spaces\n\n line\t", "end\n", "a\n b c", "</s> <|endoftext|> <0x41>",
     "x ▁ y", "Élodie wohnt in Köln, 日本語 ok", "it's 'll go 12a " * 3, "\n" * 6000 + "x", "b  c d", "w" * 300,
-]
+]
 
 
 @pytest.fixture(scope="module")

@@ -13,7 +13,7 @@ DOCS = [
     (1, ENGLISH, "en", "a", 1, "x"), (2, GERMAN, "de", "a", 1, "x"), (3, ENGLISH + " again", None, "b", 1, "x"), (4, None, "en", None, None, "x"),
     (5, "", None, "b", 0, "x"), (6, "½ 123 …", "en", "b", 7, "x"), (7, "zyx", "en", "b", 3, "x"), (8, GERMAN, None, "c", 1, "x"),
     (9, "write to jane.roe@example.org about the house and the dog", "en", "c", 1, "x"),
-]
+]
 
 
 @pytest.fixture(scope="module")
