@@ -67,7 +67,7 @@ def restated_amounts(links: DataFrame, landings: DataFrame, records: DataFrame,
         strip_unicode(F.col("row.mp_name")).alias("mp_name"),
         strip_unicode(F.coalesce("row.constituency", "row.previous_constituency")).alias("constituency"),
         F.struct(*[parse_money(F.col(f"row.{c}")).alias(c) for c in MONEY_COLUMNS]).alias("amounts"),
-    )
+    )
 
     def first_of(version: str) -> Column:
         return F.min_by(F.when(F.col("version") == version, F.col("amounts")), F.when(F.col("version") == version, F.col("record_no"))).alias(version)

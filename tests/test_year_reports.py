@@ -28,7 +28,7 @@ def made_up_scores() -> list[Row]:
                 peer_group=pick.choice("gggh"), risk_priority=pick.choice(["High", "Medium", "Low", "Low"]), risk_flag_count=pick.randrange(4),
                 risk_explanations=f"because {i}", overall_utilisation_pct=pick.choice([None, 20.0, 99.5, 151.0, -1.0]), **amounts,
             )
-        )
+        )
     return rows
 
 
@@ -76,7 +76,7 @@ def worked_out(rows: list[Row], year: str) -> dict[str, list[tuple]]:
             (m, i + 1, r.mp_name, r.financial_year, r[m], r.risk_priority)
             for m in reports.TOP_N_METRICS for i, r in enumerate(_descending([r for r in window if r[m] is not None], m)[:10])
         ],
-    }
+    }
     means = {g: fmean(r.risk_flag_count for r in members) for g, members in groups.items()}
     out["top_peer_group"] = [min(means.items(), key=lambda x: (-x[1], x[0]))]
     spent = [r for r in window if r.total_spend is not None]
