@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.text import strip_unicode
+from spendscope.functions.years import first_year, next_year
 from spendscope.operators.sizing import broadcast_if_small
 from spendscope.settings import SPEND_COLUMNS
 
@@ -89,10 +90,9 @@ def year_on_year_change(resolved: DataFrame) -> DataFrame:
     Only labels of two consecutive years take part, and gaps between years are not bridged.
     """
     amounts = ["total_spend", *SPEND_COLUMNS]
-    begins, ends = (F.regexp_extract("financial_year", r"^([0-9]{2})_([0-9]{2})\z", i).try_cast("int") for i in (1, 2))
-    rows = first_rows(resolved, ["mp_name", *amounts]).withColumns({"_begins": begins, "_ends": ends})
-    rows = rows.where((F.col("_begins") + 1) % 100 == F.col("_ends"))
-    before = rows.select("member_id", F.col("_ends").alias("_begins"), *[F.col(c).alias(f"previous_{c}") for c in amounts])
+    rows = first_rows(resolved, ["mp_name", *amounts]).withColumn("_begins", first_year(F.col("financial_year")))
+    rows = rows.where("_begins is not null")
+    before = rows.select("member_id", next_year(F.col("_begins")).alias("_begins"), *[F.col(c).alias(f"previous_{c}") for c in amounts])
 
     def change(name: str) -> Column:
         return F.round(F.col(name) - F.col(f"previous_{name}"), 2)

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.operators import checks, clean, members, peers, quality, reports, restatements, review, rules
+from spendscope.operators import checks, clean, headers, members, peers, quality, reports, restatements, review, rules, trends, tuning
 from spendscope.operators.approx import approx_peer_percentiles as approx_percentiles
 from spendscope.plans import pack, pipeline, storage
 from spendscope.session import ensure_checkpoint_dir
@@ -69,6 +69,20 @@ def restated_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return restatements.restated_amounts(links.discover_links(inputs.pages), inputs.landings, inputs.records)
 
 
+def download_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Published links whose file never arrived or last arrived unreadable."""
+    inputs = read_inputs(spark, folder)
+    shown = links.page_links(inputs.pages, carry=("fetched_at",)).groupBy("link")
+    seen = ingest.checkpointed(shown.agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")))
+    return landings.download_worklist(seen, inputs.landings, inputs.records)
+
+
+def header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns that each body's files gained or lost against the year before."""
+    inputs = read_inputs(spark, folder)
+    return headers.header_drift(ingest.readable_chosen_landings(inputs), inputs.records)
+
+
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.union_by_name(read_inputs(spark, folder))
 
@@ -267,6 +281,11 @@ def score_records(spark: SparkSession, folder: str) -> DataFrame:
     return rules.score_records(engineer_features(spark, folder))
 
 
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records other review thresholds would mark High, Medium or Low."""
+    return tuning.threshold_sweep(engineer_features(spark, folder))
+
+
 # Review and reports -------------------------------------------------------------
 
 
@@ -396,6 +415,19 @@ def year_on_year_change(spark: SparkSession, folder: str) -> DataFrame:
     return members.year_on_year_change(_resolved(spark, folder))
 
 
+def member_year_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.member_year_ledger(_resolved(spark, folder))
+
+
+def flag_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    scored_rows = score_records(spark, folder)
+    return trends.flag_streaks(members.resolve_members(scored_rows, read_inputs(spark, folder).landings, _register(spark, folder)))
+
+
+def spend_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.spend_trends(member_year_ledger(spark, folder))
+
+
 def priority_changes(spark: SparkSession, folder: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
     """Whose priority the files landed after ``as_of`` changed: the whole review, run without and with them."""
     inputs, register = read_inputs(spark, folder), _register(spark, folder)

@@ -168,3 +168,17 @@ def file_load_report(links: DataFrame, landings: DataFrame, records: DataFrame)
         F.coalesce("record_count", F.lit(0)).cast("bigint").alias("records"),
         F.when(state == "loaded", F.coalesce("filled_count", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("loaded_rows"),
     )
+
+
+def download_worklist(seen: DataFrame, landings: DataFrame, records: DataFrame) -> DataFrame:
+    """Published links that still need a download: never landed (``missing``), or last landed as an unreadable file.
+
+    ``seen`` has one row per link with the times ``first_seen`` and ``last_seen``. An earlier
+    readable landing doesn't excuse an unreadable latest one. Only the latest landings are read.
+    """
+    latest = latest_landing(seen.select("link"), landings).drop("landed_at")
+    status = landing_status(landings.join(latest.select("file_id"), "file_id", "left_semi"), records)
+    known = seen.join(latest, "link", "left").join(status.select("file_id", F.col("reason").alias("_unreadable")), "file_id", "left")
+    reason = F.when(F.col("file_id").isNull(), F.lit("missing")).otherwise(F.col("_unreadable"))
+    listed = known.select("link", reason.alias("reason"), F.coalesce("landings", F.lit(0)).cast("bigint").alias("landings"), "first_seen", "last_seen")
+    return listed.where("reason is not null")

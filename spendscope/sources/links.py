@@ -27,11 +27,11 @@ def resolve_link(href: Column, root: Column) -> Column:
     )
 
 
-def page_links(pages: DataFrame, settings: ReviewSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One row per anchor that carries the marker: page_id, page url and resolved link."""
-    hrefs = pages.select("page_id", "url", F.explode(anchor_hrefs_udf("html")).alias("href"))
+def page_links(pages: DataFrame, settings: ReviewSettings = DEFAULT_SETTINGS, carry: tuple = ()) -> DataFrame:
+    """One row per anchor that carries the marker: page_id, page url, the page columns in ``carry`` and resolved link."""
+    hrefs = pages.select("page_id", "url", *carry, F.explode(anchor_hrefs_udf("html")).alias("href"))
     return hrefs.where(F.col("href").contains(settings.link_marker)).select(
-        "page_id", "url", resolve_link(F.col("href"), site_root(F.col("url"))).alias("link")
+        "page_id", "url", *carry, resolve_link(F.col("href"), site_root(F.col("url"))).alias("link")
     )
 
 
