@@ -167,6 +167,26 @@ def test_published_licences_however_wrapped(spark):
     assert [(r.name, r.form, r.licences) for r in found if r.licences != [r.name]] == []
 
 
+def test_notices_by_tag_short_name_and_heading(spark):
+    bsd2, bsd3 = (". ".join(licences.SENTENCES[s] for s in licences.RULES[name]) for name in ("BSD-2-Clause", "BSD-3-Clause"))
+    cases = [
+        ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-or-later OR Apache-2.0) */", ["Apache-2.0", "GPL-2.0"]),
+        ("Licensed under MIT.", ["MIT"]),
+        ("MIT License\n\nCopyright Ann", ["MIT"]),
+        ("Released under the GPLv3.", ["GPL-3.0"]),
+        ("This project is dual-licensed under the MIT License and the Apache License, Version 2.0.", ["Apache-2.0", "MIT"]),
+        ("Distributed under the GNU LGPL v3, see the file COPYING.", ["LGPL-3.0"]),
+        ("The text is available under the Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("He studied at MIT. A driving license is required.", []),
+        ("The band was released under pressure and without licence.", []),
+        (f"{bsd2}. {bsd3}.", ["BSD-2-Clause", "BSD-3-Clause"]),
+        (f"{bsd3}. {bsd2}.", ["BSD-2-Clause", "BSD-3-Clause"]),
+    ]
+    found = licences.add_licences(spark.createDataFrame(cases, "text string, expected array<string>")).collect()
+    assert [(r.text, r.licences) for r in found if r.licences != r.expected] == []
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>One  <b>two</b>\nthree.<p>So."
