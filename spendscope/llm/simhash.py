@@ -65,30 +65,45 @@ def add_fingerprint(docs: DataFrame, shingle: int = 3, text: str = "text", out:
     return docs.select(*other_columns(docs, [out]), fingerprints(column(text).cast("binary")).alias(out))
 
 
-def links_within(values: np.ndarray, radius: int) -> np.ndarray:
-    """For each of the distinct fingerprints, which others lie within ``radius`` bits: rows of packed bits."""
+def links_within(values: np.ndarray, radius: int, block: int = 2048) -> np.ndarray:
+    """For each of the distinct fingerprints, which lie within ``radius`` bits, itself included: rows of packed bits.
+
+    ``block`` fingerprints at a time are compared with all. One whose distances all exceed the
+    radius is given up at once, and a block ends when none is left.
+    """
     n = len(values)
     words = -(-n // 64)
     bits = np.zeros((words * 64, 64), np.uint8)
     bits[:n] = np.unpackbits(values.view(np.uint8).reshape(n, 8), axis=1)
     planes = np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view(np.uint64)
-    flips = np.where(bits[:n].T, np.uint64(0xFFFFFFFFFFFFFFFF), np.uint64(0))
-    counters = [np.zeros((n, words), np.uint64) for _ in range((radius + 1).bit_length())]
-    over = np.zeros((n, words), np.uint64)
-    real = np.packbits(np.arange(words * 64) < n, bitorder="little").view(np.uint64)
-    for k, (plane, flip) in enumerate(zip(planes, flips, strict=True)):
-        carry = plane[None, :] ^ flip[:, None]
-        for i, counter in enumerate(counters):
-            counters[i], carry = counter ^ carry, counter & carry
-        over |= carry
-        # A count above the radius stays so: it is marked before its counter can wrap.
-        reached = np.full_like(over, 0xFFFFFFFFFFFFFFFF)
-        for i, counter in enumerate(counters):
-            reached &= counter if (radius + 1) >> i & 1 else ~counter
-        over |= reached
-        if k % 8 == 7 and n > 2 and not (~over & real).any():
-            break
-    return ~over & real
+    near = np.zeros((n, words), np.uint64)
+    for begin in range(0, n, block):
+        rows = np.arange(begin, min(n, begin + block))
+        # Bits past the last fingerprint and each one's own count as too far from the start.
+        over = np.repeat(~np.packbits(np.arange(words * 64) < n, bitorder="little").view(np.uint64)[None, :], len(rows), axis=0)
+        over[np.arange(len(rows)), rows // 64] |= np.uint64(1) << (rows % 64).astype(np.uint64)
+        counters = [np.zeros_like(over) for _ in range((radius + 1).bit_length())]
+        for k, plane in enumerate(planes):
+            flip = np.where(bits[rows, k], np.uint64(0xFFFFFFFFFFFFFFFF), np.uint64(0))
+            carry = plane[None, :] ^ flip[:, None]
+            for i, counter in enumerate(counters):
+                counters[i], carry = counter ^ carry, counter & carry
+            over |= carry
+            # A count above the radius stays so: it is marked before its counter can wrap.
+            reached = np.full_like(over, 0xFFFFFFFFFFFFFFFF)
+            for i, counter in enumerate(counters):
+                reached &= counter if (radius + 1) >> i & 1 else ~counter
+            over |= reached
+            if k % 8 == 7:
+                left = (over != 0xFFFFFFFFFFFFFFFF).any(axis=1)
+                if not left.all():
+                    rows, over, counters = rows[left], over[left], [c[left] for c in counters]
+                if not len(rows):
+                    break
+        near[rows] = ~over
+    own = np.arange(n)
+    near[own, own // 64] |= np.uint64(1) << (own % 64).astype(np.uint64)
+    return near
 
 
 def star_edges(members: list[int], radius: int) -> list[dict[str, int]]:
