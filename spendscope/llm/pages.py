@@ -9,7 +9,7 @@ maximum flow.
 
 The classifier is fitted to the pages themselves: where an ``article`` or
 ``main`` element marks the content, its blocks are examples of content and the
-others of boilerplate.
+others of boilerplate. A header inside an article is left out like any other.
 """
 
 from __future__ import annotations
@@ -33,11 +33,14 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 SENTENCE_END = re.compile(r"[.!?…。]['\"»”)]*$")
 
 # Elements whose content is not text of the page.
-UNREAD = frozenset("script style noscript template title textarea svg iframe object math".split())
+UNREAD = frozenset("script style noscript template title textarea svg iframe annotation annotation-xml".split())
 # Elements that do not end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meta q ruby rt rp s samp"
-    " small span strike strong sub sup time tt u var wbr link".split()
+    " small span strike strong sub sup time tt u var wbr link object param"
+    # Formulas are part of their sentence.
+    " math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle msub msup msubsup munder mover munderover"
+    " mmultiscripts mprescripts mpadded mphantom menclose mtable mtr mtd".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog button select fieldset head".split())
@@ -48,6 +51,11 @@ BOILERPLATE_NAMES = frozenset(
     " newsletter notice overlay pagination popup promo recommended related replies reply search share sharing sidebar"
     " signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
+# Words that only say what a part of a page looks like or where it stands.
+FURNITURE_NAMES = frozenset(
+    "area articles bar block bottom box btn button buttons container content count form icons inner item items left link links list main outer"
+    " page panel post posts right row section site slot stories strip text thread title top unit wrap wrapper zone".split()
+)
 CONTENT_NAMES = frozenset("article articlebody body content entry main post story text".split())
 
 FEATURES = ("constant", "boilerplate element", "content element", "boilerplate name", "content name", "link share", "length", "sentence", "heading")
@@ -56,6 +64,15 @@ FIRST_WEIGHTS = np.array([-0.5, -7.0, 4.0, -7.0, 1.5, -3.0, 0.3, 0.7, 0.3])
 SMOOTHNESS = 1.0
 
 
+def names_boilerplate(names: list[list[str]], inside: bool) -> bool:
+    """Whether the words of an element's names say boilerplate.
+
+    ``inside`` an article a whole name must say so: ``share-buttons`` does, ``share-price`` does not.
+    """
+    known = (name for name in names if not BOILERPLATE_NAMES.isdisjoint(name))
+    return any(not inside or all(w in BOILERPLATE_NAMES or w in FURNITURE_NAMES or w.isdigit() for w in name) for name in known)
+
+
 @dataclass(slots=True)
 class Block:
     text: str
@@ -146,17 +163,17 @@ def blocks(page: str | None) -> list[Block]:
             if tag not in VOID:
                 made += 1
                 above = stack[-1]
-                names: set[str] = set()
+                names: list[list[str]] = []
                 if attributes:
                     for values in ATTRIBUTE.findall(attributes):
-                        names.update(part.lower() for part in NAME_PART.findall("".join(values)))
+                        names += [[part.lower() for part in NAME_PART.findall(name)] for name in "".join(values).split()]
                 stack.append(
                     _Element(
                         tag,
                         above.boilerplate_tag or tag in BOILERPLATE_TAGS,
                         above.content_tag or tag in CONTENT_TAGS,
-                        above.boilerplate_name or tag != "body" and not BOILERPLATE_NAMES.isdisjoint(names),
-                        above.content_name or not CONTENT_NAMES.isdisjoint(names),
+                        above.boilerplate_name or tag != "body" and names_boilerplate(names, above.content_tag),
+                        above.content_name or any(not CONTENT_NAMES.isdisjoint(name) for name in names),
                         made,
                     )
                 )

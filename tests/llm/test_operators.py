@@ -167,6 +167,15 @@ def test_published_licences_however_wrapped(spark):
     assert [(r.name, r.form, r.licences) for r in found if r.licences != [r.name]] == []
 
 
+def test_fingerprint_blocks_equal_all_comparisons():
+    pick = np.random.default_rng(9)
+    base = pick.integers(0, 1 << 63, 40, dtype=np.uint64)
+    values = np.unique(np.concatenate([base, base ^ np.uint64(1 << 62), base[:9] ^ np.uint64(5), base[:5] ^ np.uint64(0x8001)]))
+    near = np.unpackbits(simhash.links_within(values, 2, block=7).view(np.uint8), axis=1, bitorder="little")
+    expected = [[int(a ^ b).bit_count() <= 2 for b in values] for a in values]
+    assert near[:, : len(values)].tolist() == expected and not near[:, len(values) :].any()
+
+
 def test_notices_by_tag_short_name_and_heading(spark):
     bsd2, bsd3 = (". ".join(licences.SENTENCES[s] for s in licences.RULES[name]) for name in ("BSD-2-Clause", "BSD-3-Clause"))
     cases = [
@@ -197,6 +206,17 @@ def test_main_text_of_pages(spark):
     assert texts[1] == "A & B\nOne two three.\nSo." and texts[2] == texts[3] == ""
 
 
+def test_article_keeps_formulas_and_paragraphs_with_telling_class_names(spark):
+    page = (
+        "<body><nav class='top-nav'><a href='/'>Home</a></nav><article><p>The area is <math><mi>a</mi><mo>+</mo><mn>2</mn></math> here.</p>"
+        "<div class='share-price'>The share price rose by nine percent this week.</div><p>See <object data='x'>the old drawing</object> below.</p>"
+        "<div class='share-buttons'>Share this now with all of your friends.</div></article><footer class='site-footer'>&copy; me</footer></body>"
+    )
+    rows = spark.createDataFrame([(1, page)], "page_id long, html string")
+    text = pages.add_main_text(rows, pages.train(rows)).first().text
+    assert text == "The area is a+2 here.\nThe share price rose by nine percent this week.\nSee the old drawing below."
+
+
 def test_minimum_cut_is_the_best_labelling():
     pick = np.random.default_rng(2)
     for _ in range(50):
