@@ -54,3 +54,22 @@ def attach(rows: DataFrame, facts: DataFrame, names: list[str], how: str = "inne
     other = facts.withColumnsRenamed({n: f"_{n}_of_facts" for n in names})
     same = reduce(Column.__and__, [F.col(n).eqNullSafe(F.col(f"_{n}_of_facts")) for n in names])
     return rows.join(other, same, how).drop(*[f"_{n}_of_facts" for n in names])
+
+
+def least_counts(counts: DataFrame, most: int) -> dict:
+    """Per value of ``part``, the count ``n`` that at most ``most`` rows reach: with it, only those rows need to be collected.
+
+    Worked out from a histogram whose size doesn't grow with the data; counts over 1,000 share
+    bins of about one percent. All rows are reached if there are few enough.
+    """
+    bin_of = F.when(F.col("n") <= 1000, F.col("n")).otherwise(F.lit(1000) + F.floor(F.log2("n") * 64))
+    bins = counts.groupBy("part", bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("rows"), F.min("n").alias("least"), F.max("n").alias("largest"))
+    reached, least = {}, {}
+    for row in sorted(bins.collect(), key=lambda r: -r["bin"]):
+        before = reached.get(row["part"], 0)
+        reached[row["part"]] = before + row["rows"]
+        if reached[row["part"]] <= most:
+            least[row["part"]] = row["least"]
+        elif not before:
+            least[row["part"]] = row["largest"] + 1
+    return least

@@ -6,8 +6,9 @@ characters, then four, down to single letters. The text's language is the one
 with the highest sum over all words.
 
 Training counts words per language over labelled texts. The model holds the
-most frequent words and n-grams only (``words`` and ``ngrams``), which bounds
-what every task loads; all other words are scored by backing off.
+most frequent words and n-grams of each language only (``words`` and ``ngrams``,
+shared out equally), which bounds what every task loads; all other words are
+scored by backing off.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.llm.frames import add_struct, column
+from spendscope.llm.frames import add_struct, column, least_counts
 
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -94,7 +95,8 @@ def train(
     """A model of the languages in ``lang``; rows with a NULL text or language are left out.
 
     Fitted on about ``texts_per_language`` texts of each language (all, if there are
-    fewer), drawn by a hash of the text. ``words`` and ``ngrams`` bound the model.
+    fewer), drawn by a hash of the text. ``words`` and ``ngrams`` bound the model; each
+    language has an equal share of them, however few texts it has.
     """
     rows = labelled.where(column(text).isNotNull() & column(lang).isNotNull()).select(column(text).alias("text"), column(lang).cast("string").alias("lang"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -105,9 +107,9 @@ def train(
     if max(sizes.values()) > texts_per_language:
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(scale)) < share[F.col("lang")])
     counts = rows.mapInArrow(_word_counts, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    by_word = counts.groupBy("word").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
+    by_word = counts.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
     by_word = by_word.checkpoint()
-    top = by_word.orderBy(F.desc("total"), "word").limit(words).collect()
+    top = _most_frequent(by_word, "word", words // len(sizes))
 
     padded = F.concat(F.lit("<"), F.col("word"), F.lit(">"))
     size = F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("size")
@@ -118,9 +120,9 @@ def train(
         .groupBy("piece", "lang")
         .agg(F.sum("n").alias("n"))
         .groupBy("piece")
-        .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
     )
-    top_pieces = pieces.orderBy(F.desc("total"), "piece").limit(ngrams).collect()
+    top_pieces = _most_frequent(pieces.checkpoint(), "piece", ngrams // len(sizes))
 
     languages = tuple(sorted(sizes))
     return LanguageModel(
@@ -133,6 +135,16 @@ def train(
     )
 
 
+def _most_frequent(counted: DataFrame, name: str, share: int) -> list:
+    """The rows that are among the ``share`` most frequent of any language, in alphabetical order."""
+    least = least_counts(counted.select(F.explode("by").alias("part", "n")), share)
+    if not least:
+        return []
+    limits = F.create_map(*[F.lit(x) for pair in least.items() for x in pair])
+    rows = counted.where(F.exists(F.map_entries("by"), lambda e: e["value"] >= limits[e["key"]]))
+    return sorted(rows.collect(), key=lambda r: r[name])
+
+
 def _log_scores(rows: list, languages: tuple[str, ...]) -> np.ndarray:
     """Log frequency per language with half a count added to each."""
     counts = np.array([[r["by"].get(lang, 0) for lang in languages] for r in rows], float).reshape(len(rows), len(languages)) + 0.5

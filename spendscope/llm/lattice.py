@@ -28,7 +28,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.llm.frames import column, other_columns, stored
+from spendscope.llm.frames import column, least_counts, other_columns, stored
 from spendscope.llm.words import word_blocks
 
 END = b"\n"  # no word holds white space, so this cannot be a word
@@ -173,7 +173,8 @@ def train(texts: DataFrame, model_file: str, text: str = "text", rounds: int = 1
             expected[row["piece"]] += row["n"]
         expected[pieces.index(END)] += n_texts
         scores = np.log(expected / expected.sum())
-    top = {bytes(r["word"]): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(frequent).collect()}
+    least = least_counts(counts.select(F.lit("all").alias("part"), "n"), frequent).get("all", 0)
+    top = {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") >= least).collect()}
     return CorpusModel(
         counts, top, n_texts, total + n_texts, words + bool(n_texts), once / (once + 2 * twice) if once else 0.5, pieces, scores
     )

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendscope.llm import language, lattice, licences, neighbours, pages, personal, sampling, simhash
+from spendscope.llm import frames, language, lattice, licences, neighbours, pages, personal, sampling, simhash
 
 # Made-up rows: NULL and blank texts, a repeated row, a NULL id, and a column named like an output.
 ODD = [(1, None, "x"), (2, "", "x"), (3, "  \n", "x"), (4, "The cat sat on the mat", "x"), (4, "The cat sat on the mat", "x"), (None, "the  CAT sat on the mat", "x"), (6, "1234", "x")]
@@ -176,6 +176,23 @@ def test_fingerprint_blocks_equal_all_comparisons():
     assert near[:, : len(values)].tolist() == expected and not near[:, len(values) :].any()
 
 
+def test_least_counts_reach_no_more_rows_than_asked(spark):
+    pick = np.random.default_rng(6)
+    counts = {"a": (pick.pareto(0.5, 900) * 10 + 1).astype(int).tolist(), "b": [7] * 50, "c": [1, 2, 3]}
+    table = spark.createDataFrame([(part, n) for part, values in counts.items() for n in values], "part string, n long")
+    least = frames.least_counts(table, 40)
+    reached = {part: sum(n >= least[part] for n in values) for part, values in counts.items()}
+    assert 30 <= reached["a"] <= 40 and reached["b"] == 0 and reached["c"] == 3
+    assert frames.least_counts(table.where("false"), 40) == {}
+
+
+def test_a_small_language_keeps_its_own_words(spark):
+    small = [("da", f"{w} hygge") for w in ("smørrebrød", "æble", "kærlighed")]
+    large = [("en", " ".join(f"{a}{b}ing{i % 9}" for b in "bcdfghklm")) for i, a in enumerate("aeiouy" * 20)]
+    model = language.train(spark.createDataFrame(small + large, "lang string, text string"), words=8, ngrams=400)
+    assert "hygge" in model.words and len(model.words) <= 8 and len(model.ngrams) <= 400
+
+
 def test_notices_by_tag_short_name_and_heading(spark):
     bsd2, bsd3 = (". ".join(licences.SENTENCES[s] for s in licences.RULES[name]) for name in ("BSD-2-Clause", "BSD-3-Clause"))
     cases = [
