@@ -156,11 +156,15 @@ def _identified(sentence: Column) -> Column:
 
     heading, rest = F.substring_index(sentence, "\n", 1), F.regexp_replace(sentence, r"^[^\n]*\n", "")
     one_line = ~F.contains(sentence, F.lit("\n"))
-    return (
-        F.when(one_line | _known(sentence).isNotNull(), F.coalesce(_known(sentence), none))
-        .when(_known(rest).isNotNull(), pieces(F.array(heading, rest)))
-        .otherwise(pieces(F.split(sentence, "\n")))
-    )
+
+    def whole_or_parts(whole: Column) -> Column:
+        return (
+            F.when(one_line | whole.isNotNull(), F.coalesce(whole, none))
+            .when(_known(rest).isNotNull(), pieces(F.array(heading, rest)))
+            .otherwise(pieces(F.split(sentence, "\n")))
+        )
+
+    return F.get(F.transform(F.array(_known(sentence)), whole_or_parts), 0)
 
 
 def _pattern(sentences: tuple[str, ...], gap: str = "[^ ]+ ") -> str:
