@@ -23,6 +23,7 @@ from spendscope.operators.clean import clean_ledger
 from spendscope.operators.review import review_dataset
 from spendscope.plans.pipeline import scored_rows
 from spendscope.plans.storage import path_exists, publish_outputs, read_outputs, remove_own_folder
+from spendscope.session import require_exact_names
 from spendscope.settings import DEFAULT_SETTINGS, ReviewSettings
 from spendscope.sources.ingest import readable_chosen_landings, assemble_records, checkpointed, header_column_order
 from spendscope.sources.tables import LandedInputs
@@ -36,7 +37,8 @@ def url_bucket(url, buckets: int = DEFAULT_BUCKETS):
 
 
 def read_stored_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The stored ledger without its bucket column."""
+    """The stored ledger without its bucket column; its names can differ in case only."""
+    require_exact_names(spark)
     return spark.read.option("mergeSchema", "true").parquet(path).drop(BUCKET)
 
 
@@ -57,6 +59,7 @@ def upsert_cleaned_ledger(
 ) -> DataFrame:
     """Merge the current input into the stored ledger at ``path`` and return the stored table."""
     spark = inputs.records.sparkSession
+    require_exact_names(spark)
     readable = readable_chosen_landings(inputs, settings)
     columns = header_column_order(readable)
     if not path_exists(spark, path):
