@@ -3,7 +3,8 @@
 Each table is written with Spark's CSV writer to its own folder (one part
 file per task, so writing stays parallel): one header line, fields holding
 commas, quotes or line breaks quoted with inner quotes doubled, surrounding
-spaces kept, NULL and empty text as an empty field. The table's schema is
+spaces kept, NULL and empty text as an empty field. Part files are gzipped, as
+plain text takes many times the space. The table's schema is
 stored beside the data in a ``_schema`` sub-folder, which file listings skip,
 so a reader gets the same columns and types back.
 
@@ -31,6 +32,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": "",
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
 }
 CSV_READ_OPTIONS = {
     "header": "true",

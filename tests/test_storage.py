@@ -25,3 +25,11 @@ def test_unpublished_tables_are_empty_with_their_columns(spark, tmp_path):
     assert tables["ingested"].columns == ["file_id", "record_no", "source_url", "source_file"]
     assert {"mp_name", "party", "notes", "total_spend"} <= set(tables["cleaned"].columns)
     assert set(tables["cleaned"].columns) | {"risk_priority", "review_rank"} <= set(tables["scored"].columns)
+
+
+def test_csv_parts_are_compressed_and_read_back(spark, tmp_path):
+    rows = [(1, 'a "b", c'), (2, " two\nlines "), (3, None)]
+    storage.publish_outputs({"a": spark.createDataFrame(rows, "id long, t string")}, str(tmp_path))
+    parts = [p.name for p in tmp_path.glob("*/a/part-*")]
+    assert parts and all(name.endswith(".csv.gz") for name in parts)
+    assert sorted(map(tuple, storage.read_outputs(spark, str(tmp_path), "a").collect())) == rows
