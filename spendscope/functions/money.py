@@ -22,13 +22,11 @@ def parse_money(raw: Column) -> Column:
     amount is negative when the text starts with ``-``, or starts with ``(`` and
     ends with ``)``; anything else in the text does not change the sign.
     """
-    text = strip_unicode(raw.cast("string"))
-    digits = F.regexp_replace(F.regexp_extract(text, AMOUNT_PATTERN, 0), ",", "")
+    # Texts without digits (empty, N/A, uncapped) give no amount. White space matters only
+    # for the sign, so the few texts that may be negative are trimmed and no others.
+    text = raw.cast("string")
+    digits = F.replace(F.regexp_extract(text, AMOUNT_PATTERN, 0), F.lit(","), F.lit(""))
     magnitude = digits.try_cast("double")
-    negative = text.startswith("-") | (text.startswith("(") & text.endswith(")"))
-    unreadable = (text == "") | (F.upper(text) == "N/A") | (F.lower(text) == "uncapped") | (digits == "")
-    return (
-        F.when(text.isNull() | unreadable, F.lit(None).cast("double"))
-        .when(negative, -magnitude)
-        .otherwise(magnitude)
-    )
+    trimmed = strip_unicode(text)
+    negative = trimmed.startswith("-") | (trimmed.startswith("(") & trimmed.endswith(")"))
+    return F.when((text.contains("-") | text.contains("(")) & negative, -magnitude).otherwise(magnitude)
