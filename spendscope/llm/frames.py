@@ -1,4 +1,4 @@
-"""Small helpers shared by the operators: column handling and stored intermediates."""
+"""Small helpers shared by the operators: reading tables, columns, joins and counts."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.session import ensure_checkpoint_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,18 +36,6 @@ def add_struct(df: DataFrame, value: Column, names: list[str]) -> DataFrame:
     return df.withColumn(holder, value).select(*kept, *[F.col(holder)[name].alias(name) for name in names])
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder as Parquet and read back.
-
-    Later stages that read it several times, or that run after an executor was
-    lost, start from the files and not from the computation before them.
-    """
-    spark = df.sparkSession
-    path = os.path.join(ensure_checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def attach(rows: DataFrame, facts: DataFrame, names: list[str], how: str = "inner") -> DataFrame:
     """``rows`` with the other columns of ``facts``, joined on ``names``; NULL equals NULL."""
     other = facts.withColumnsRenamed({n: f"_{n}_of_facts" for n in names})

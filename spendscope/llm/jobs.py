@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm import alignment, bpe, language, lattice, licences, mixing, neighbours, packing, pages, personal, sampling, simhash
-from spendscope.llm.frames import read_table, stored
+from spendscope.llm.frames import read_table
+from spendscope.session import stored
 
 
 def vocabulary_path(name: str) -> str:

@@ -28,8 +28,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.llm.frames import column, least_counts, other_columns, stored
+from spendscope.llm.frames import column, least_counts, other_columns
 from spendscope.llm.words import word_blocks
+from spendscope.session import stored
 
 END = b"\n"  # no word holds white space, so this cannot be a word
 MEMO_ENTRIES, MEMO_BYTES = 500_000, 40

@@ -21,7 +21,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.llm.frames import attach, column, stored
+from spendscope.llm.frames import attach, column
+from spendscope.session import stored
 from spendscope.operators.ranking import ordered_positions
 
 WORD = r"[^\x20\x09-\x0D]+"

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendscope.llm.frames import column, stored
-from spendscope.session import ensure_checkpoint_dir
+from spendscope.llm.frames import column
+from spendscope.session import ensure_checkpoint_dir, stored
 
 BLOCK = 4096
 # A node that more others name is split, so that no group outgrows a task.

@@ -25,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.llm.frames import column, other_columns, stored
-from spendscope.session import shuffle_partitions
+from spendscope.llm.frames import column, other_columns
+from spendscope.session import shuffle_partitions, stored
 
 LONG_WORD, LONG_PIECE = 40, 5
 # Draws remembered per Python worker, and terms compared at a time.

@@ -26,9 +26,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.llm.frames import column, other_columns, stored
+from spendscope.llm.frames import column, other_columns
 from spendscope.llm.graph import connected_components
 from spendscope.llm.words import word_blocks
+from spendscope.session import stored
 
 HASH = partial(xxhash.xxh64_intdigest, seed=42)
 # Hashes expanded to bits at a time.

@@ -91,11 +91,11 @@ def peer_percentiles(df: DataFrame, metrics: tuple = PERCENTILE_METRICS) -> Data
     """Add ``<metric>_peer_percentile`` for each metric; NULL values stay NULL.
 
     Ranks are worked out on narrow rows and turned into one row per key, so the
-    wide table is joined once, whatever the number of metrics.
+    wide table is joined once, whatever the number of metrics, and by hash, without sorting it.
     """
     shares = [F.max(F.when(F.col("_metric") == m, F.col("_percentile"))).alias(PERCENTILE_COLUMNS[m]) for m in metrics]
     by_row = ranked_values(df, metrics).groupBy(*ROW_KEY).agg(*shares)
-    return df.join(by_row, list(ROW_KEY), "left").select(*df.columns, *[PERCENTILE_COLUMNS[m] for m in metrics])
+    return df.join(by_row.hint("shuffle_hash"), list(ROW_KEY), "left").select(*df.columns, *[PERCENTILE_COLUMNS[m] for m in metrics])
 
 
 def group_statistics(df: DataFrame, metrics: tuple = ZSCORE_METRICS, group: str = GROUP) -> DataFrame:
@@ -112,9 +112,12 @@ def group_statistics(df: DataFrame, metrics: tuple = ZSCORE_METRICS, group: str
     return df.groupBy(group).agg(*aggs)
 
 
-def peer_zscores(df: DataFrame, metrics: tuple = ZSCORE_METRICS) -> DataFrame:
-    """Add ``<metric>_zscore``: population z-score in the peer group, 0 for every row of a group with no spread."""
-    stats = group_statistics(df, metrics)
+def peer_zscores(df: DataFrame, metrics: tuple = ZSCORE_METRICS, stats: DataFrame | None = None) -> DataFrame:
+    """Add ``<metric>_zscore``: population z-score in the peer group, 0 for every row of a group with no spread.
+
+    ``stats`` are the ``group_statistics`` of the rows, when they are cheaper to get elsewhere.
+    """
+    stats = group_statistics(df, metrics) if stats is None else stats
     joined = df.join(F.broadcast(stats), GROUP, "left")
     z = {}
     for m in metrics:
@@ -129,6 +132,6 @@ def engineer_features(ledger: DataFrame) -> DataFrame:
     df = peer_groups(ledger)
     df = category_utilisation(df)
     df = overall_ratios(df)
-    df = peer_percentiles(df)
-    df = peer_zscores(df)
-    return df
+    # Taken before the percentiles are joined, so that the join doesn't run for them as well.
+    stats = group_statistics(df)
+    return peer_zscores(peer_percentiles(df), stats=stats)

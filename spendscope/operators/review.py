@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.operators.ranking import ordered_positions
-from spendscope.session import ensure_checkpoint_dir
+from spendscope.session import stored as store
 
 ROW_KEY = ("file_id", "record_no")
 
@@ -51,14 +51,14 @@ def review_rank(scored: DataFrame, stored: bool = False) -> DataFrame:
     """Add ``review_rank``: position by priority, flag count and total spend, all descending; ties in input order.
 
     Ranks and shown values have to come from the same computation, so rows are
-    checkpointed first, unless ``stored`` says that they are read from storage.
+    stored first, unless ``stored`` says that they are read from storage. The ranks are looked
+    up by hash, so that whole rows need no sorting.
     """
     if not stored:
-        ensure_checkpoint_dir(scored.sparkSession)
-        scored = scored.checkpoint()
+        scored = store(scored)
     narrow = scored.select(*ROW_KEY, "source_url", "risk_priority_rank", "risk_flag_count", "total_spend")
     ranks = ordered_positions(narrow, review_order(), out="review_rank").select(*ROW_KEY, "review_rank")
-    return scored.join(ranks, list(ROW_KEY))
+    return scored.join(ranks.hint("shuffle_hash"), list(ROW_KEY))
 
 
 def review_summary() -> Column:

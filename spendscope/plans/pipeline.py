@@ -22,8 +22,9 @@ from spendscope.operators.quality import validation_report
 from spendscope.operators.review import review_dataset, review_rank
 from spendscope.operators.rules import score_records
 from spendscope.plans.storage import publish_outputs, read_outputs, remove_own_folder
+from spendscope.session import stored
 from spendscope.settings import DEFAULT_SETTINGS, ReviewSettings
-from spendscope.sources.ingest import checkpointed, ingest_returns
+from spendscope.sources.ingest import ingest_returns
 from spendscope.sources.tables import LandedInputs
 
 TABLE_NAMES = ("ingested", "cleaned", "validation", "scored", "review")
@@ -47,9 +48,9 @@ def scored_rows(ledger: DataFrame, settings: ReviewSettings = DEFAULT_SETTINGS)
 
 
 def build_run(inputs: LandedInputs, settings: ReviewSettings = DEFAULT_SETTINGS) -> RunTables:
-    """The five tables of a run; ingested rows and the ledger are checkpointed, nothing is published."""
+    """The five tables of a run; ingested rows and the ledger are stored, nothing is published."""
     ingested = ingest_returns(inputs, settings, materialize=True)
-    cleaned = checkpointed(clean_ledger(ingested, settings))
+    cleaned = stored(clean_ledger(ingested, settings))
     scored = scored_rows(cleaned, settings)
     return RunTables(ingested, cleaned, validation_report(cleaned, settings), scored, review_dataset(scored))
 

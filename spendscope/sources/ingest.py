@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendscope.session import ensure_checkpoint_dir, require_exact_names
+from spendscope.session import ensure_checkpoint_dir, require_exact_names, stored
 from spendscope.settings import DEFAULT_SETTINGS, ReviewSettings
 from spendscope.functions.csv_fields import field_values
 from spendscope.sources.landings import landing_status, latest_landing, record_fields
@@ -107,7 +107,7 @@ def ingest_returns(
 ) -> DataFrame:
     """Raw text records of the latest readable landing of every linked URL, stamped with lineage.
 
-    With ``materialize`` the table is checkpointed, so later stages read stored
+    With ``materialize`` the table is stored, so later stages read stored
     text instead of splitting records again and recovery after a lost executor
     restarts from the stored table.
     """
@@ -115,7 +115,7 @@ def ingest_returns(
     readable = readable_chosen_landings(inputs, settings)
     columns = header_column_order(readable)
     raw = assemble_records(inputs.records, readable, columns, lineage=True)
-    return checkpointed(raw) if materialize else raw
+    return stored(raw) if materialize else raw
 
 
 def union_by_name(inputs: LandedInputs) -> DataFrame:
