@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.text import col
 from spendscope.operators.clean import clean_ledger
-from spendscope.operators.peers import engineer_features
 from spendscope.operators.quality import validation_report
-from spendscope.operators.review import review_dataset, review_rank
-from spendscope.operators.rules import score_records
+from spendscope.operators.review import review_dataset
+from spendscope.plans.pipeline import scored_rows
 from spendscope.plans.storage import publish_outputs, read_outputs, remove_own_folder
 from spendscope.settings import DEFAULT_SETTINGS, ReviewSettings
 from spendscope.sources.ingest import ingest_returns
@@ -72,11 +71,8 @@ def refresh_audit_run(inputs: LandedInputs, out_dir: str, settings: ReviewSettin
     cleaned, changed = run("clean", read_by("clean", ingested, changed), lambda: clean_ledger(ingested, settings))
     ledger = read_by("score", cleaned, changed)
     run("validate", ledger, lambda: validation_report(cleaned, settings))
-    scored, changed = run("score", ledger, lambda: score_records(engineer_features(cleaned), settings))
-    ranked = review_rank(scored, stored=True) if changed else scored
-    _, changed = run("rank", read_by("rank", scored, changed), lambda: review_dataset(ranked))
-    if "scored" in made:
-        made["scored"] = ranked
+    scored, changed = run("score", ledger, lambda: scored_rows(cleaned, settings))
+    run("rank", read_by("rank", scored, changed), lambda: review_dataset(scored))
     if made:
         made[STAGE_TABLE] = spark.createDataFrame([s[:3] for s in stages], STAGE_SCHEMA)
         publish_outputs(made, out_dir, csv=False)
