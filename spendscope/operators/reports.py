@@ -97,6 +97,15 @@ NEGATIVE_FIELDS = (
 )
 
 
+# The ledger columns that features, rules and reports read.
+LEDGER_COLUMNS = (
+    *("file_id", "record_no", "source_url", "source_file", "mp_name", "constituency", "financial_year"),
+    *[f"{c}_{amount}" for c in CAPPED_CATEGORIES for amount in ("budget", "spend")],
+    *("travel_spend", "other_costs_spend", "total_spend", "total_budget", "total_remaining_budget", "uncapped_spend_total"),
+    *("has_accommodation_budget", "has_startup_budget", "is_london_group"),
+)
+
+
 def filter_year(scored: DataFrame, year: str | None) -> DataFrame:
     """The window: rows of one financial year, or every row for ``ALL``, an empty year or no year column."""
     if year is None or year == "" or year == "ALL" or "financial_year" not in scored.columns:
