@@ -99,12 +99,18 @@ def peer_percentiles(df: DataFrame, metrics: tuple = PERCENTILE_METRICS) -> Data
 
 
 def group_statistics(df: DataFrame, metrics: tuple = ZSCORE_METRICS, group: str = GROUP) -> DataFrame:
-    """Per group and metric: mean, population deviation, min, max and non-NULL count (one row per group)."""
+    """Per group and metric: mean, population deviation, min, max and non-NULL count (one row per group).
+
+    The last digits of a sum depend on the order of its rows, so means and deviations keep 13 digits.
+    """
+    def settled(x: Column) -> Column:
+        return F.format_string("%.12e", x).try_cast("double")
+
     aggs = []
     for m in metrics:
         aggs += [
-            F.avg(m).alias(f"_{m}_mean"),
-            F.stddev_pop(m).alias(f"_{m}_std"),
+            settled(F.avg(m)).alias(f"_{m}_mean"),
+            settled(F.stddev_pop(m)).alias(f"_{m}_std"),
             F.min(m).alias(f"_{m}_min"),
             F.max(m).alias(f"_{m}_max"),
             F.count(m).alias(f"_{m}_n"),
@@ -127,11 +133,21 @@ def peer_zscores(df: DataFrame, metrics: tuple = ZSCORE_METRICS, stats: DataFram
     return joined.withColumns(z).drop(*helper)
 
 
-def engineer_features(ledger: DataFrame) -> DataFrame:
-    """Peer groups, utilisation ratios, peer percentiles and z-scores, one row per ledger row."""
-    df = peer_groups(ledger)
-    df = category_utilisation(df)
-    df = overall_ratios(df)
+def engineer_features(ledger: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    """Peer groups, utilisation ratios, peer percentiles and z-scores, one row per ledger row.
+
+    A ledger that has the percentile columns already keeps them, and then nothing is joined
+    but ``stats``, the ``ledger_statistics`` (worked out here when not given).
+    """
+    df = overall_ratios(category_utilisation(peer_groups(ledger)))
     # Taken before the percentiles are joined, so that the join doesn't run for them as well.
-    stats = group_statistics(df)
+    stats = group_statistics(df) if stats is None else stats
+    known = [c for c in PERCENTILE_COLUMNS.values() if c in ledger.columns]
+    if known:
+        return peer_zscores(df.select(*[c for c in df.columns if c not in known], *known), stats=stats)
     return peer_zscores(peer_percentiles(df), stats=stats)
+
+
+def ledger_statistics(ledger: DataFrame) -> DataFrame:
+    """The ``group_statistics`` of a ledger without features."""
+    return group_statistics(overall_ratios(peer_groups(ledger)))

@@ -2,8 +2,7 @@
 
 ``review_rank`` is a global 1..n position. A plain ``row_number`` over an
 unpartitioned window would sort every scored row in one task; the position is
-computed with range-partitioned exact positions instead (see ``ranking``), on
-a narrow projection that is joined back by row key.
+computed with range-partitioned exact positions instead (see ``ranking``).
 """
 
 from __future__ import annotations
@@ -12,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.operators.ranking import ordered_positions
-from spendscope.session import stored as store
 
-ROW_KEY = ("file_id", "record_no")
+# What the review order reads, besides the row key.
+RANKED_BY = ("source_url", "risk_priority_rank", "risk_flag_count", "total_spend")
 
 REVIEW_COLUMNS = (
     "review_rank",
@@ -47,18 +46,13 @@ def review_order() -> list[Column]:
     ]
 
 
-def review_rank(scored: DataFrame, stored: bool = False) -> DataFrame:
+def review_rank(scored: DataFrame) -> DataFrame:
     """Add ``review_rank``: position by priority, flag count and total spend, all descending; ties in input order.
 
-    Ranks and shown values have to come from the same computation, so rows are
-    stored first, unless ``stored`` says that they are read from storage. The ranks are looked
-    up by hash, so that whole rows need no sorting.
+    The rows are sorted and stored with their ranks, so that ranks and the values beside them
+    come from the same computation. Pass no more columns than the ranks are needed with.
     """
-    if not stored:
-        scored = store(scored)
-    narrow = scored.select(*ROW_KEY, "source_url", "risk_priority_rank", "risk_flag_count", "total_spend")
-    ranks = ordered_positions(narrow, review_order(), out="review_rank").select(*ROW_KEY, "review_rank")
-    return scored.join(ranks.hint("shuffle_hash"), list(ROW_KEY))
+    return ordered_positions(scored, review_order(), out="review_rank")
 
 
 def review_summary() -> Column:

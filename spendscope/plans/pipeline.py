@@ -1,9 +1,9 @@
 """The whole review run, and the composed stages that queries read.
 
 Stage order: ingest -> clean -> validate -> engineer features -> score ->
-rank -> review. In a publishing run the records, the ledger and the scores are first
+rank -> review. In a publishing run the records and the ledger are first
 stored as Parquet in a staging folder the run creates (this also cuts lineage: later
-stages read the stored ledger and scores instead of recomputing ingestion). The CSV
+stages read the stored ledger instead of recomputing ingestion). The CSV
 tables appear together once all are written, so a failed run leaves the previous
 versions in place.
 """
@@ -16,15 +16,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendscope.functions.text import col
 from spendscope.operators.clean import clean_ledger
-from spendscope.operators.peers import engineer_features
+from spendscope.operators.peers import PERCENTILE_COLUMNS, ROW_KEY, engineer_features, ledger_statistics
 from spendscope.operators.quality import validation_report
-from spendscope.operators.review import review_dataset, review_rank
+from spendscope.operators.review import RANKED_BY, review_dataset, review_rank
 from spendscope.operators.rules import score_records
 from spendscope.plans.storage import publish_outputs, read_outputs, remove_own_folder
 from spendscope.session import stored
 from spendscope.settings import DEFAULT_SETTINGS, ReviewSettings
-from spendscope.sources.ingest import ingest_returns
+from spendscope.sources.ingest import checkpointed, ingest_returns
 from spendscope.sources.tables import LandedInputs
 
 TABLE_NAMES = ("ingested", "cleaned", "validation", "scored", "review")
@@ -43,8 +44,19 @@ class RunTables:
 
 
 def scored_rows(ledger: DataFrame, settings: ReviewSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Features, flags, explanations, priority and the global review rank over a ledger."""
-    return review_rank(score_records(engineer_features(ledger), settings))
+    """Features, flags, explanations, priority and the global review rank over a ledger, which should be stored.
+
+    Only percentiles and ranks depend on other rows. They are worked out on the few columns
+    that they need and joined to the ledger once, by hash, so that whole rows are moved once and
+    never sorted. All other columns follow from a row and the statistics of its peer group.
+    """
+    stats = checkpointed(ledger_statistics(ledger))
+    scores = score_records(engineer_features(ledger, stats), settings)
+    placed = review_rank(scores.select(*ROW_KEY, *RANKED_BY, *PERCENTILE_COLUMNS.values()))
+    placed = placed.select(*ROW_KEY, *PERCENTILE_COLUMNS.values(), "review_rank")
+    rows = ledger.join(placed.hint("shuffle_hash"), list(ROW_KEY))
+    ranked = score_records(engineer_features(rows, stats), settings)
+    return ranked.select(*[col(c) for c in ranked.columns if c != "review_rank"], "review_rank")
 
 
 def build_run(inputs: LandedInputs, settings: ReviewSettings = DEFAULT_SETTINGS) -> RunTables:
@@ -82,14 +94,13 @@ def audit_run(
 
     Staging lives in ``out_dir/_staging/<run id>``, made by this run and removed
     by it once publishing is done. Only what several tables are built from is staged:
-    ingested records, the ledger and its scores, each once.
+    ingested records and the ledger, each once.
     """
     spark: SparkSession = inputs.records.sparkSession
     staging = os.path.join(out_dir, "_staging", uuid.uuid4().hex)
     ingested = _stage(ingest_returns(inputs, settings), os.path.join(staging, "ingested"))
     cleaned = _stage(clean_ledger(ingested, settings), os.path.join(staging, "cleaned"))
-    unranked = _stage(score_records(engineer_features(cleaned), settings), os.path.join(staging, "scored"))
-    scored = review_rank(unranked, stored=True)
+    scored = scored_rows(cleaned, settings)
     review = review_dataset(scored)
     tables = RunTables(ingested, cleaned, validation_report(cleaned, settings), scored, review)
     publish_outputs(tables.as_dict(), out_dir, csv=csv)
