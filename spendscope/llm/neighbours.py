@@ -1,17 +1,16 @@
-"""Approximate nearest neighbours on a graph that NN-descent builds.
+"""Approximate nearest neighbours on graphs that NN-descent builds.
 
-Building: each distinct vector is a node. Random blocks of nodes, compared in
-full, give every node its first neighbours. Then, round by round, each node
-brings its neighbours and those that name it together, as neighbours of
-neighbours are likely to be neighbours: every member learns of the nearest
-others it meets, and keeps the best. Two members that met before are not compared
-again. Rounds go on until hardly any list changes, however large the table is.
+Each distinct vector is a node. The nodes are dealt at random to shards of bounded
+size, and each shard gets a graph of its own. NN-descent starts from random
+neighbours. Then, round by round, each node looks at neighbours of its neighbours and
+of those that name it, as these are likely to be near, and keeps the best. Rounds go on
+until hardly any list changes.
 
-Searching is greedy: a query starts from its own node's neighbours, looks at the
-neighbours of the best nodes that it has not visited, and goes on until it has
-visited all of the best. How many count as the best is doubled until that hardly
-changes the answers. The nodes found are then compared by their original vectors
-in double precision.
+Every query searches every shard greedily: it starts from its own node's neighbours and
+from the best of every eighth node, looks at the neighbours of the best nodes that it
+has not visited, and goes on until it has visited all of the best. As a shard doesn't
+grow with the table, neither does the share of neighbours that a search misses. The
+nodes found are then compared by their original vectors in double precision.
 
 While building and searching, vectors travel as one byte per component and one
 scale; this rounding affects which nodes are found, never a returned score.
@@ -21,6 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,11 +28,16 @@ from pyspark.sql import types as T
 from spendscope.llm.frames import column
 from spendscope.session import ensure_checkpoint_dir, stored
 
-BLOCK = 4096
-# A node that more others name is split, so that no group outgrows a task.
-MEETING = 1024
-PAIRS = "array<struct<a: long, b: long, score: float>>"
-PAIR_FIELDS = [("a", pa.int64()), ("b", pa.int64()), ("score", pa.float32())]
+# The most nodes of a graph, on average, and the most queries that one task searches it for.
+SHARD = 16384
+ASKED = 32768
+# Lists are compared for so many nodes at once.
+TOGETHER = 256
+FOUND = "array<struct<score: float, b: long>>"
+
+# A list entry is one whole number, so that lists sort fast: the score above, the node's place in its shard below.
+NOBODY = np.iinfo(np.int64).min
+VISITED = 1 << 31
 
 
 def usable(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -61,160 +66,163 @@ def _coded(vectors: pa.Array) -> pa.Array:
 
 def _vectors(codes: list[bytes]) -> np.ndarray:
     rows = np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1)
-    return rows[:, 4:].astype(np.float32), np.ascontiguousarray(rows[:, :4]).view(np.float32)
-
-
-def _nearest(ids: np.ndarray, codes: list[bytes], floors: np.ndarray, fresh: np.ndarray, most: int) -> list[tuple]:
-    """For each member its ``most`` nearest others, as far as they beat its floor; of each pair at least one is fresh."""
-    # Who is both a neighbour and names the node comes twice, and has met the others if either link is old.
-    order = np.lexsort((fresh, ids))
-    order = order[np.diff(ids[order], prepend=ids[order[:1]] - 1) != 0]
-    ids, floors, fresh, codes = ids[order], floors[order], fresh[order], [codes[i] for i in order]
-    if len(ids) < 2 or not fresh.any():
-        return []
-    values, scales = _vectors(codes)
-    most, found = min(most, len(ids) - 1), []
-    for begin in range(0, len(ids), MEETING):
-        here = slice(begin, begin + MEETING)
-        # Whole numbers, so that a pair has the same score wherever it meets.
-        scores = (values[here] @ values.T) * (scales[here] * scales.T)
-        scores[np.arange(len(scores)), np.arange(begin, begin + len(scores))] = -np.inf
-        scores[np.ix_(~fresh[here], ~fresh)] = -np.inf
-        best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-        value = np.take_along_axis(scores, best, 1)
-        row, col = np.nonzero(value > floors[here][:, None])
-        found.append((ids[here][row], ids[best[row, col]], value[row, col]))
-    return found
-
-
-def _meetings(most: int) -> Column:
-    """A function of arrays of (id, code, floor, fresh) that compares the members of each."""
-
-    def compared(groups: pa.Array) -> pa.Array:
-        members = groups.flatten()
-        ids, floors, fresh = (members.field(i).to_numpy(zero_copy_only=False) for i in (0, 2, 3))
-        codes = members.field(1).to_pylist()
-        sizes, at, found, ends = groups.value_lengths().to_pylist(), 0, [], [0]
-        for n in sizes:
-            here = slice(at, at + n)
-            pairs = _nearest(ids[here], codes[here], floors[here], fresh[here], most)
-            found += pairs
-            ends.append(ends[-1] + sum(len(p[0]) for p in pairs))
-            at += n
-        columns = [np.concatenate([p[i] for p in found]) if found else np.array([]) for i in range(3)]
-        pairs = pa.StructArray.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, PAIR_FIELDS, strict=True)], [n for n, _ in PAIR_FIELDS])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
-
-    return F.arrow_udf(compared, PAIRS)
-
-
-def _best(pairs: DataFrame, key: str, keep: int) -> DataFrame:
-    """The ``keep`` best (score, id) of each key, best first; a pair counts once."""
-    return pairs.groupBy(F.col("a").alias(key)).agg(
-        F.slice(F.sort_array(F.collect_set(F.struct("score", "b")), asc=False), 1, keep).alias("near")
-    )
+    return rows[:, 4:] * np.ascontiguousarray(rows[:, :4]).view(np.float32)
 
 
-def build_graph(nodes: DataFrame, neighbours: int = 32, learnt: int = 8, settled: float = 0.02) -> DataFrame:
-    """The graph of ``nodes`` (``node``, ``code``), with ``near``: each node's nearest found, as (score, b), best first.
+def _ordered(bits: np.ndarray) -> np.ndarray:
+    """The bits of floats as whole numbers in the same order, and back."""
+    return np.where(bits < 0, bits ^ 0x7FFFFFFF, bits)
 
-    It is done when a round replaces no more than the share ``settled`` of all neighbours.
-    """
-    count = nodes.count()
-    blocks = -(-count // BLOCK)
-    member = F.struct("node", "code", F.lit(float("-inf")).cast("float").alias("floor"), F.lit(True).alias("fresh"))
-    first: DataFrame | None = None
-    for seed in range(1 if blocks < 2 else 2):
-        groups = nodes.groupBy(F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(max(blocks, 1)))).agg(F.collect_list(member).alias("members"))
-        pairs = groups.select(F.explode(_meetings(neighbours)("members")).alias("p")).select("p.*")
-        first = pairs if first is None else first.unionByName(pairs)
-    graph = _renewed(nodes.withColumn("old", _nobody()), _best(first, "node", neighbours))
-    if blocks < 2:
-        return graph.drop("fresh")
-    while graph.agg(F.sum(F.size("fresh"))).first()[0] > settled * count * neighbours:
-        floor = F.when(F.size("near") >= neighbours, F.element_at("near", -1)["score"]).otherwise(float("-inf")).cast("float")
-        known = graph.select("node", "code", floor.alias("floor"), "near", "fresh")
-        link = F.transform("near.b", lambda b: F.struct(b.alias("b"), F.array_contains("fresh", b).alias("fresh")))
-        edges = known.select("node", "code", "floor", F.explode(link).alias("link")).select("node", "code", "floor", "link.*")
-        naming = edges.select(F.col("b").alias("at"), "node", "code", "floor", "fresh")
-        named = edges.select(F.col("node").alias("at"), "b", "fresh").join(known.select(F.col("node").alias("b"), "code", "floor"), "b")
-        hubs = edges.groupBy(F.col("b").alias("at")).count().where(F.col("count") > MEETING)
-        part = F.lit(0)
-        if not hubs.isEmpty():
-            naming = naming.join(hubs, "at", "left")
-            part = F.pmod(F.xxhash64("node"), F.ceil(F.coalesce("count", F.lit(1)) / MEETING))
-        meeting = naming.select("at", part.cast("long").alias("part"), "node", "code", "floor", "fresh").unionByName(
-            named.select("at", F.lit(0).cast("long").alias("part"), F.col("b").alias("node"), "code", "floor", "fresh")
-        )
-        groups = meeting.groupBy("at", "part").agg(F.collect_list(F.struct("node", "code", "floor", "fresh")).alias("members"))
-        learned = groups.select(F.explode(_meetings(learnt)("members")).alias("p")).select("p.*")
-        before = graph.select(F.col("node").alias("a"), F.explode("near").alias("n")).select("a", "n.b", "n.score")
-        graph = _renewed(graph.select("node", "code", F.col("near.b").alias("old")), _best(learned.unionByName(before), "node", neighbours))
-    return graph.drop("fresh")
-
-
-def _nobody() -> Column:
-    return F.array().cast("array<long>")
-
-
-def _renewed(nodes: DataFrame, best: DataFrame) -> DataFrame:
-    """The nodes with their new lists, and in ``fresh`` the neighbours that were not in ``old``."""
-    fresh = F.array_except(F.coalesce("near.b", _nobody()), F.coalesce("old", _nobody()))
-    return nodes.join(best, "node", "left").select("node", "code", "near", fresh.alias("fresh")).checkpoint()
-
-
-def _looked_at(neighbours: pa.Array, codes: pa.Array, query: pa.Array, floor: pa.Array) -> pa.Array:
-    """Scores of a node's neighbours for a query, as far as they beat its floor."""
-    out = []
-    for ids, near, own, least in zip(neighbours, codes, query, floor, strict=True):
-        values, scales = _vectors(near.as_py())
-        mine, scale = _vectors([own.as_py()])
-        scores = (values @ mine[0]) * (scales[:, 0] * scale[0, 0])
-        out.append([{"score": s, "b": b} for s, b in zip(scores.tolist(), ids.as_py(), strict=True) if s > least.as_py()])
-    return pa.array(out, pa.list_(pa.struct([("score", pa.float32()), ("b", pa.int64())])))
 
+def _places(best: np.ndarray, nobody: int) -> np.ndarray:
+    return np.where(best == NOBODY, nobody, best & (VISITED - 1))
 
-def search_graph(graph: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128, settled: float = 0.02) -> DataFrame:
-    """For each node in ``queries``, the best nodes found: ``node`` and ``found``, (score, b) best first.
 
-    A search ends when the ``beam`` best nodes of every query are visited. It is then widened to twice
-    as many, until that replaces no more than the share ``settled`` of the ``k`` best.
-    """
-    look = F.arrow_udf(_looked_at, "array<struct<score: float, b: long>>")
-    codes = graph.select(F.col("node").alias("b"), F.col("code").alias("near_code"))
-    lists = stored(
-        graph.select("node", F.explode("near.b").alias("b"))
-        .join(codes, "b")
-        .groupBy(F.col("node").alias("b"))
-        .agg(F.collect_list(F.struct("b", "near_code")).alias("around"))
-    )
-    state = graph.join(queries, "node", "left_semi").select(
-        "node", "code", F.transform(F.coalesce("near", F.array().cast("array<struct<score: float, b: long>>")), lambda n: F.struct(n["score"].alias("score"), n["b"].alias("b"), F.lit(False).alias("seen"))).alias("found"),
-        _nobody().alias("top"),
-    )
+def _improved(values: np.ndarray, asking: np.ndarray, best: np.ndarray, offered: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The lists ``best`` after each of ``asking`` has met those offered to it that it doesn't know; it knows them then."""
+    offered = np.sort(offered, axis=1)
+    new = ~np.take_along_axis(known, offered, 1)
+    new[:, 1:] &= offered[:, 1:] != offered[:, :-1]
+    row, col = np.nonzero(new)
+    place = offered[row, col]
+    known[row, place] = True
+    scores = np.einsum("ij,ij->i", values[place], asking[row])
+    entries = np.full(offered.shape, NOBODY)
+    entries[row, col] = _ordered(scores.view(np.int32)).astype(np.int64) << 32 | place
+    return np.sort(np.concatenate([best, entries], axis=1), axis=1)[:, : -best.shape[1] - 1 : -1]
+
+
+def _naming(near: np.ndarray, pick: np.random.Generator) -> np.ndarray:
+    """For each node, others that have it in their list: as many as a list holds, at random."""
+    order = pick.permutation(near.size)
+    order = order[np.argsort(near.ravel()[order], kind="stable")]
+    named = near.ravel()[order]
+    at = np.arange(near.size) - np.searchsorted(named, named)
+    kept = (at < near.shape[1]) & (named < len(near))
+    out = np.full(near.shape, len(near))
+    out[named[kept], at[kept]] = order[kept] // near.shape[1]
+    return out
+
+
+def _descended(values: np.ndarray, neighbours: int, settled: float) -> np.ndarray:
+    """Each node's nearest others, best first, by NN-descent."""
+    n, pick = len(values), np.random.default_rng(0)
+    best, around = np.full((n, neighbours), NOBODY), pick.integers(0, n, (n + 1, 2 * neighbours))
     while True:
-        state = state.checkpoint()
-        unseen = F.filter(F.slice("found", 1, beam), lambda n: ~n["seen"])
-        if state.where(F.size(unseen) > 0).isEmpty():
-            top = F.slice("found.b", 1, k)
-            changed = state.agg(F.sum(F.size(F.array_except(top, "top"))), F.sum(F.size(top))).first()
-            if (changed[0] or 0) <= settled * (changed[1] or 0):
+        around[n] = n
+        renewed, changed = np.empty_like(best), 0
+        for begin in range(0, n, TOGETHER):
+            here = np.arange(begin, min(begin + TOGETHER, n))
+            known = np.zeros((len(here), n + 1), bool)
+            np.put_along_axis(known, np.column_stack([here, np.full(len(here), n), _places(best[here], n)]), True, 1)
+            # A quarter of the neighbours, and half of theirs, drawn anew each time.
+            through = around[here][:, pick.permutation(2 * neighbours)[: neighbours // 2]]
+            offered = around[through][:, :, pick.permutation(2 * neighbours)[:neighbours]].reshape(len(here), -1)
+            renewed[here] = _improved(values, values[here], best[here], offered, known)
+            kept = (best[here] >= renewed[here][:, -1:]) & (best[here] != NOBODY)
+            changed += (renewed[here] != NOBODY).sum() - kept.sum()
+        best = renewed
+        if changed <= settled * best.size:
+            return best
+        near = _places(best, n)
+        around[:n] = np.concatenate([near, _naming(near, pick)], axis=1)
+
+
+def _searched(values: np.ndarray, near: np.ndarray, asking: np.ndarray, own: np.ndarray, beam: int) -> np.ndarray:
+    """The best nodes found for each of ``asking``, best first; ``own`` is its place among the nodes, if any."""
+    n, step = len(values), 16
+    near, starts = np.vstack([near, np.full((1, near.shape[1]), n)]), np.arange(0, n, 8)
+    first = min(32, len(starts))
+    out = np.full((len(asking), beam), NOBODY)
+    for begin in range(0, len(asking), TOGETHER):
+        query, me, best = asking[begin : begin + TOGETHER], own[begin : begin + TOGETHER], out[begin : begin + TOGETHER]
+        known = np.zeros((len(query), n + 1), bool)
+        np.put_along_axis(known, np.column_stack([me, np.full(len(me), n)]), True, 1)
+        entrances = starts[np.argpartition(-(query @ values[starts].T), first - 1, axis=1)[:, :first]]
+        best[:] = _improved(values, query, best, np.hstack([entrances, near[me]]), known)
+        going = np.arange(len(query))
+        while True:
+            unseen = (best[going] != NOBODY) & (best[going] & VISITED == 0)
+            going, unseen = going[unseen.any(axis=1)], unseen[unseen.any(axis=1)]
+            if not len(going):
                 break
-            state, beam = state.withColumn("top", top), 2 * beam
-            continue
-        # Twice the beam is kept, so that a wider search can go on from here.
-        fresh = F.slice(unseen, 1, beam // 2)
-        floor = F.when(F.size("found") >= 2 * beam, F.element_at("found", -1)["score"]).otherwise(float("-inf")).cast("float")
-        going = state.select("node", "code", floor.alias("floor"), F.explode(fresh["b"]).alias("b"))
-        met = going.join(lists, "b").select("node", F.explode(look("around.b", "around.near_code", "code", "floor")).alias("n"))
-        visited = state.withColumn("fresh", fresh["b"]).select(
-            "node", F.explode("found").alias("n"), "fresh"
-        ).select("node", "n.score", "n.b", (F.col("n.seen") | F.array_contains("fresh", F.col("n.b"))).alias("seen"))
-        every = met.select("node", "n.score", "n.b", F.lit(False).alias("seen")).where("b <> node").unionByName(visited)
-        merged = every.groupBy("node", "b").agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
-        best = merged.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "b", "seen")), asc=False), 1, 2 * beam).alias("found"))
-        state = state.select("node", "code", "top").join(best, "node", "left")
-    return state.select("node", F.transform("found", lambda n: F.struct(n["score"].alias("score"), n["b"].alias("b"))).alias("found"))
+            row, col = np.nonzero(unseen & (np.cumsum(unseen, axis=1) <= step))
+            visited = np.full(best[going].shape, n)
+            visited[row, col] = _places(best[going[row], col], n)
+            best[going[row], col] |= VISITED
+            offered, met = near[np.sort(visited, axis=1)[:, :step]].reshape(len(going), -1), known[going]
+            best[going] = _improved(values, query[going], best[going], offered, met)
+            known[going] = met
+    return out
+
+
+def _lists(best: np.ndarray, ids: np.ndarray) -> pa.Array:
+    """Lists of (score, id) from lists of entries."""
+    held = best != NOBODY
+    scores = _ordered((best[held] >> 32).astype(np.int32)).view(np.float32)
+    pairs = pa.StructArray.from_arrays([pa.array(scores), pa.array(ids[_places(best[held], 0)])], ["score", "b"])
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(held.sum(axis=1))), pa.int32()), pairs)
+
+
+def _shards(nodes: DataFrame) -> int:
+    return max(1, -(-nodes.count() // SHARD))
+
+
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
+
+
+def build_graph(nodes: DataFrame, neighbours: int = 32, settled: float = 0.02) -> DataFrame:
+    """The graphs of ``nodes`` (``node``, ``code``), with ``near``: each node's nearest found in its shard, as (score, b), best first.
+
+    A graph is done when a round replaces no more than the share ``settled`` of all neighbours.
+    """
+
+    def built(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("node")
+        best = _descended(_vectors(shard["code"].to_pylist()), neighbours, settled)
+        near = _lists(best, shard["node"].to_numpy())
+        return pa.table({"node": shard["node"], "code": shard["code"], "near": near})
+
+    shards = _shards(nodes)
+    dealt = nodes.select(_shard(shards).alias("shard"), "node", "code").repartitionById(shards, F.col("shard"))
+    return dealt.groupBy("shard").applyInArrow(built, f"node long, code binary, near {FOUND}")
+
+
+def search_graph(graph: DataFrame, queries: DataFrame, k: int = 20, beam: int = 192) -> DataFrame:
+    """For each node in ``queries``, the ``k`` best nodes found: ``node`` and ``found``, (score, b) best first.
+
+    The search of a shard ends when the ``beam`` best nodes found there are visited.
+    """
+
+    def searched(group: pa.Table) -> pa.Table:
+        nodes, asking = group.filter(~pc.field("asks")).sort_by("node"), group.filter(pc.field("asks"))
+        ids, asked = nodes["node"].to_numpy(), asking["node"].to_numpy()
+        if not len(ids) or not len(asked):
+            return pa.table({"node": pa.array([], pa.int64()), "found": _lists(np.empty((0, 1), np.int64), ids)})
+
+        def places(wanted: np.ndarray) -> np.ndarray:
+            at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+            return np.where(ids[at] == wanted, at, len(ids))
+
+        around = nodes["around"].combine_chunks()
+        sizes = around.value_lengths().to_numpy()
+        near = np.full((len(ids), max(1, sizes.max())), len(ids))
+        near[np.arange(near.shape[1]) < sizes[:, None]] = places(around.flatten().to_numpy())
+        values, wanted = _vectors(nodes["code"].to_pylist()), _vectors(asking["code"].to_pylist())
+        found = _searched(values, near, wanted, places(asked), max(beam, k))
+        return pa.table({"node": asking["node"], "found": _lists(found[:, :k], ids)})
+
+    shards, parts = _shards(graph), max(1, -(-queries.count() // ASKED))
+    nobody = F.array().cast("array<long>")
+    own_part = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(parts))
+    everywhere = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda shard: (shard * parts + own_part).cast("int"))
+    all_parts = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda part: _shard(shards) * parts + part)
+    asked = graph.join(queries, "node", "left_semi").select(F.explode(everywhere).alias("at"), "node", "code", nobody.alias("around"), F.lit(True).alias("asks"))
+    held = graph.select(F.explode(all_parts).alias("at"), "node", "code", F.coalesce("near.b", nobody).alias("around"), F.lit(False).alias("asks"))
+    dealt = held.unionByName(asked).repartitionById(shards * parts, F.col("at"))
+    found = dealt.groupBy("at").applyInArrow(searched, f"node long, found {FOUND}")
+    return found.groupBy("node").agg(F.slice(F.sort_array(F.flatten(F.collect_list("found")), asc=False), 1, k).alias("found"))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, compared: int = 3) -> DataFrame:
@@ -235,10 +243,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, compared: int = 3
     smallest = smallest.groupBy("node").agg(F.collect_list("vec_id").alias("ids"))
 
     queries = members.where(is_query)
-    graph = build_graph(nodes.select("node", "code"))
-    found = search_graph(graph, queries.select("node").distinct(), k)
+    graph = stored(build_graph(nodes.select("node", "code")))
+    found = search_graph(graph, queries.select("node").distinct(), compared * k)
     own = F.array(F.struct(F.lit(float("inf")).cast("float").alias("score"), F.col("node").alias("b")))
-    pairs = found.select("node", F.explode(F.concat(own, F.slice(F.coalesce("found", own), 1, compared * k))).alias("n")).select("node", "n.b").distinct()
+    pairs = found.select("node", F.explode(F.concat(own, "found")).alias("n")).select("node", "n.b")
     exact = (
         pairs.join(nodes.select("node", F.col("embedding").alias("x")), "node")
         .join(nodes.select(F.col("node").alias("b"), F.col("embedding").alias("y")), "b")

@@ -263,3 +263,20 @@ def test_search_goes_on_until_the_best_are_visited(spark):
     graph = spark.createDataFrame(rows, "node long, v array<float>, near array<struct<score: float, b: long>>").select("node", neighbours._coded("v").alias("code"), "near")
     found = neighbours.search_graph(graph, graph.where("node = 0").select("node")).first().found
     assert [n.b for n in found] == list(range(9, 0, -1))
+
+
+def test_vectors_of_many_shards_are_found_with_few_jobs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 2000, raising=False)
+    values = np.random.default_rng(5).normal(size=(5000, 16)).astype(np.float32)
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(values.tolist())], "vec_id long, embedding array<float>")
+    spark.sparkContext.setJobGroup("search", "search")
+    rows = neighbours.nearest(table, F.col("vec_id") % 20 == 0).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("search"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    scores = values[::20].astype(float) @ values.T.astype(float)
+    scores[np.arange(250), np.arange(250) * 20] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :20]
+    assert len(rows) == 250 * 20
+    assert sum(r.vec_id in nearest[r.query_id // 20] for r in rows) >= 0.95 * len(rows)
+    # However long building and searching take to settle, they do so within a task.
+    assert jobs <= 60
