@@ -23,7 +23,7 @@ from spendscope.operators.quality import validation_report
 from spendscope.operators.review import RANKED_BY, review_dataset, review_rank
 from spendscope.operators.rules import score_records
 from spendscope.plans.storage import publish_outputs, read_outputs, remove_own_folder
-from spendscope.session import stored
+from spendscope.session import stored, write_parquet
 from spendscope.settings import DEFAULT_SETTINGS, ReviewSettings
 from spendscope.sources.ingest import checkpointed, ingest_returns
 from spendscope.sources.tables import LandedInputs
@@ -80,7 +80,7 @@ def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 
 def _stage(df: DataFrame, folder: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(folder)
+    write_parquet(df, folder)
     return df.sparkSession.read.parquet(folder)
 
 

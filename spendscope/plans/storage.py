@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendscope.session import write_parquet
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -33,7 +35,7 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
     "compression": "gzip",
-    "zlib.compress.level": "BEST_SPEED",
+    "zlib.compress.level": "FOUR",
 }
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -136,7 +138,7 @@ def publish_outputs(tables: dict, out_dir: str, csv: bool = True) -> DataFrame:
         if csv:
             write_csv_table(df, folder)
         else:
-            df.write.parquet(folder)
+            write_parquet(df, folder)
         counts.append((name, written.get["rows"]))
     mark, fs = _hadoop_path(spark, os.path.join(out_dir, "_complete", version))
     fs.create(mark).close()

@@ -58,6 +58,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def write_parquet(df: DataFrame, path: str) -> None:
+    """``df`` as a new Parquet folder, with zstd, which takes less space than Spark's default and little more time."""
+    df.write.option("compression", "zstd").parquet(path)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder as Parquet and read back.
 
@@ -66,7 +71,7 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = os.path.join(ensure_checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    write_parquet(df, path)
     return spark.read.schema(df.schema).parquet(path)
 
 

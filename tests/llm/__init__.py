@@ -1,0 +1 @@
+"""Tests of corpus preparation."""

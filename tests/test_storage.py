@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from spendscope.session import stored
 from spendscope.plans import pipeline, storage
 
 
@@ -33,3 +34,9 @@ def test_csv_parts_are_compressed_and_read_back(spark, tmp_path):
     parts = [p.name for p in tmp_path.glob("*/a/part-*")]
     assert parts and all(name.endswith(".csv.gz") for name in parts)
     assert sorted(map(tuple, storage.read_outputs(spark, str(tmp_path), "a").collect())) == rows
+
+
+def test_stored_tables_are_compressed_well(spark):
+    table = stored(spark.range(10))
+    assert sorted(r.id for r in table.collect()) == list(range(10))
+    assert all(name.endswith(".zstd.parquet") for name in table.inputFiles())
