@@ -36,10 +36,9 @@ def field_value(field: Column) -> Column:
     a field after it has been picked out of a record rather than inside an
     array function, whose per-element lambda is interpreted.
     """
-    # No token holds a quote, so a quoted token is known before its quotes are removed. Most
-    # fields are longer than any token and are not looked up.
-    tokens = [*MISSING_TOKENS, *[f'"{t}"' for t in MISSING_TOKENS]]
-    missing = (F.length(field) <= max(map(len, tokens))) & F.array_contains(F.array(*[F.lit(t) for t in tokens]), field)
+    # No token holds a quote, so a quoted token is known before its quotes are removed. The
+    # tokens are looked up by hash, where a search in an array compares them one by one.
+    missing = field.isin([*MISSING_TOKENS, *[f'"{t}"' for t in MISSING_TOKENS]])
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     body = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(missing, F.lit(None).cast("string")).when(quoted, body).otherwise(field)

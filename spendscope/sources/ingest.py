@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendscope.session import ensure_checkpoint_dir, require_exact_names, stored
+from spendscope.session import ensure_checkpoint_dir, keep_code_compiled, require_exact_names, stored
 from spendscope.settings import DEFAULT_SETTINGS, ReviewSettings
 from spendscope.functions.csv_fields import field_values
 from spendscope.sources.landings import landing_status, latest_landing, record_fields
@@ -71,6 +71,7 @@ def assemble_records(records: DataFrame, readable: DataFrame, columns: list[str]
     """Lay out the non-empty records of ``readable`` landings under ``columns``."""
     positions = column_positions(readable, columns)
     fields = record_fields(records, positions, carry=("source_url", "source_file", "positions"))
+    keep_code_compiled(records.sparkSession)
     # Values are read for the whole record at once: one array function per
     # record keeps the generated code small whatever the column count, where a
     # scalar reader per output column would outgrow the JVM's method size.
