@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,13 @@ from spendscope.operators import checks, clean, headers, members, peers, quality
 from spendscope.operators.approx import approx_peer_percentiles as approx_percentiles
 from spendscope.plans import pack, pipeline, storage
 from spendscope.session import ensure_checkpoint_dir, stored
-from spendscope.settings import MONEY_COLUMNS, REMAINING_COLUMNS
+from spendscope.settings import MONEY_COLUMNS, REMAINING_COLUMNS, SPEND_COLUMNS
 from spendscope.sources import ingest, landings, links
 from spendscope.sources.tables import LandedInputs, read_inputs, read_table
 
 KEY = ["file_id", "record_no"]
+# The ledger columns that member ids and the reports by member read.
+MEMBER_COLUMNS = (*KEY, "source_url", "mp_id", "mp_name", "constituency", "financial_year", "total_budget", "total_spend", *SPEND_COLUMNS)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -169,6 +172,11 @@ def clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return stored(clean.clean_ledger(ingest.ingest_returns(read_inputs(spark, folder))))
 
 
+def ledger_columns(inputs: LandedInputs, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the ledger, stored; no others are parsed."""
+    return stored(clean.clean_ledger(ingest.ingest_returns(inputs)).select(*columns))
+
+
 # Validation -----------------------------------------------------------------
 
 
@@ -296,8 +304,7 @@ def scored(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Scored rows with the columns that reports read; only these are parsed as amounts and stored."""
-    ledger = clean.clean_ledger(ingest.ingest_returns(read_inputs(spark, folder)))
-    return pipeline.scored_rows(stored(ledger.select(*reports.LEDGER_COLUMNS)))
+    return pipeline.scored_rows(ledger_columns(read_inputs(spark, folder), reports.LEDGER_COLUMNS))
 
 
 def review_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,7 +409,8 @@ def _register(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, folder: str) -> DataFrame:
-    return members.resolve_members(clean_ledger(spark, folder), read_inputs(spark, folder).landings, _register(spark, folder))
+    inputs = read_inputs(spark, folder)
+    return members.resolve_members(ledger_columns(inputs, MEMBER_COLUMNS), inputs.landings, _register(spark, folder))
 
 
 def resolve_members(spark: SparkSession, folder: str) -> DataFrame:

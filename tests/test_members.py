@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from spendscope.operators import checks, members
+from spendscope.plans import jobs
 from spendscope.settings import CAPPED_CATEGORIES, SPEND_COLUMNS
+from spendscope.sources.tables import LandedInputs
 
 
 def rows(df) -> set:
@@ -137,3 +139,16 @@ def test_publishers_count_records_and_files_by_year(spark, landings):
         ("B", "11_12", 0, 0.0, None, 1, 1),
         ("B", None, 1, 2.0, 0.0, 1, 0),
     }
+
+
+def test_member_reports_store_only_the_columns_they_read(spark):
+    page = '<a href="/f?type=totalSpend&amp;year=22_23">a</a>'
+    url = "https://body.example.org/f?type=totalSpend&year=22_23"
+    inputs = LandedInputs(
+        spark.createDataFrame([(1, "https://body.example.org/annual", page)], "page_id long, url string, html string"),
+        spark.createDataFrame([(1, "p", url, "f.csv", 1, "PID,MP's name,Office spend,Notes")], "file_id long, publisher string, source_url string, source_file string, landed_at long, header_line string"),
+        spark.createDataFrame([(1, 1, "7,Ada,£5,a long note")], "file_id long, record_no long, record string"),
+    )
+    row = jobs.ledger_columns(inputs, jobs.MEMBER_COLUMNS).first().asDict()
+    assert list(row) == list(jobs.MEMBER_COLUMNS)
+    assert (row["mp_id"], row["mp_name"], row["financial_year"], row["total_spend"]) == ("7", "Ada", "22_23", 5.0)
