@@ -449,8 +449,7 @@ def priority_changes(spark: SparkSession, folder: str, as_of: str = "2025-01-01
     earlier = inputs.landings.where(F.col("landed_at") <= F.lit(as_of).cast(landed_at))
 
     def run(landed: DataFrame) -> DataFrame:
-        ingested = ingest.ingest_returns(LandedInputs(inputs.pages, landed, inputs.records))
-        ledger = stored(clean.clean_ledger(ingested))
+        ledger = ledger_columns(LandedInputs(inputs.pages, landed, inputs.records), (*reports.LEDGER_COLUMNS, "mp_id"))
         return members.resolve_members(rules.score_records(peers.engineer_features(ledger)), landed, register)
 
     return members.priority_changes(run(earlier), run(inputs.landings))
