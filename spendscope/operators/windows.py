@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from spendscope.operators import reports
 from spendscope.operators.ranking import ordered_positions
 from spendscope.operators.review import input_order
+from spendscope.session import stored
 from spendscope.settings import DEFAULT_SETTINGS, ReviewSettings
 
 WINDOW = "year_window"
@@ -93,9 +94,21 @@ def peer_table(windowed: DataFrame, size: int = DEFAULT_SETTINGS.peer_table_size
     return _top(windowed, [WINDOW, "peer_group"], order, size).select(WINDOW, "peer_group", "position", *reports.PEER_TABLE_COLUMNS)
 
 
+def latest_records(windowed: DataFrame) -> DataFrame:
+    """Each name's latest record in every window: of a year's own rows, and for ``ALL`` the one of its latest year.
+
+    Whole records are compared within their years only, so those of ``ALL`` are not compared once more.
+    """
+    by_year = reports.latest_record(windowed.where(F.col(WINDOW) == ALL).withColumn("_year", F.col("financial_year")), ["_year", "mp_name"])
+    last = F.max_by(F.struct(*reports.PROFILE_COLUMNS), F.struct(F.col("_year").isNotNull(), F.col("_year")))
+    return year_windows(by_year).groupBy(WINDOW, "mp_name").agg(last.alias("_last")).select(
+        WINDOW, "mp_name", *[F.col(f"_last.{c}").alias(c) for c in reports.PROFILE_COLUMNS if c != "mp_name"]
+    )
+
+
 def entity_profiles(windowed: DataFrame) -> DataFrame:
     """Each name's latest record in the window, its spend rank in its peer group, and the group's means."""
-    latest = reports.latest_record(windowed, [WINDOW, "mp_name"])
+    latest = latest_records(windowed)
     order = [F.col("total_spend").desc_nulls_last(), *input_order()]
     narrow = windowed.select(WINDOW, "peer_group", "mp_name", "total_spend", "source_url", "record_no", "file_id")
     ranked = _numbered(narrow, [WINDOW, "peer_group"], order, "_rank").where("mp_name is not null")
@@ -131,7 +144,7 @@ def page_reports(scored: DataFrame, validation: DataFrame) -> dict[str, DataFram
     ``scored`` and ``validation`` are read several times, so pass stored tables.
     """
     windowed = year_windows(scored)
-    profiles = entity_profiles(windowed)
+    profiles = stored(entity_profiles(windowed))  # read by two reports
     return {
         "distinct_options": distinct_options(windowed),
         "overview_kpis": overview_kpis(windowed),
