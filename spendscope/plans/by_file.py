@@ -22,7 +22,7 @@ from spendscope.operators import quality
 from spendscope.operators.clean import canonical_name_map, clean_ledger
 from spendscope.operators.peers import GROUP, ZSCORE_METRICS, overall_ratios, peer_groups
 from spendscope.plans.storage import publish_outputs, read_all_outputs
-from spendscope.session import require_exact_names
+from spendscope.session import require_exact_names, stored
 from spendscope.settings import DEFAULT_SETTINGS, ReviewSettings
 from spendscope.sources.ingest import assemble_records, checkpointed, columns_only, header_column_order
 from spendscope.sources.landings import landing_headers, landing_status, latest_landing
@@ -50,8 +50,8 @@ class FileStatistics:
     settings: ReviewSettings
 
     def table(self, name: str) -> DataFrame:
-        stored = read_all_outputs(self.files.sparkSession, self.path, name, TABLES[name])
-        return stored.join(self.files, ["file_id", "_layout"])
+        parts = read_all_outputs(self.files.sparkSession, self.path, name, TABLES[name])
+        return parts.join(self.files, ["file_id", "_layout"])
 
 
 def records_between(records: DataFrame, files: DataFrame) -> DataFrame:
@@ -81,7 +81,8 @@ def refresh(inputs: LandedInputs, path: str, settings: ReviewSettings = DEFAULT_
     counted = read_all_outputs(spark, path, "quality", TABLES["quality"]).select("file_id", "_layout")
     uncounted = checkpointed(files.join(counted, ["file_id", "_layout"], "left_anti"))
     rows = assemble_records(records_between(inputs.records, uncounted), uncounted, columns, lineage=True)
-    ledger = checkpointed(clean_ledger(rows, settings).join(uncounted.select("file_id", "_layout"), "file_id"))
+    # Three tables are built from it, each from other columns.
+    ledger = stored(clean_ledger(rows, settings).join(uncounted.select("file_id", "_layout"), "file_id"))
     tables = {"files": status, "quality": _issues(ledger, settings), "repeats": _repeats(ledger), "peers": _peers(ledger)}
     publish_outputs(tables, path, csv=False)
     return FileStatistics(path, files.select("file_id", "publisher", "_layout"), clean_ledger(columns_only(readable), settings), settings)
